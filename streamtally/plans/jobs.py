@@ -183,7 +183,7 @@ def raw_backfill(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     """
     run_dir = run_dir or new_run_dir(spark, "raw_log_metrics_backfill")
     log, rejects = enrich(read_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
-    (log.withColumn("day", utc_day("ts")).write.mode("overwrite")
+    (log.withColumn("day", utc_day("ts")).hint("rebalance", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{run_dir}/log"))
     rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
     stored_log = spark.read.parquet(f"{run_dir}/log")

@@ -40,6 +40,9 @@ def write_metrics_batch(metrics: DataFrame, store: str, batch_id: int | None = N
     if batch_id is not None:
         out = out.withColumn("batch", F.lit(int(batch_id)))
         parts.append("batch")
+    # Route each (metric, day) to few tasks so it gets few, well-sized files; adaptive
+    # execution splits a partition that is too large and merges small ones.
+    out = out.hint("rebalance", *PARTITION_COLUMNS)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).parquet(store))
 

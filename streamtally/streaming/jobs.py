@@ -26,8 +26,10 @@ from streamtally.sources.topics import read_enriched, read_raw
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Append ``df`` as the output of one micro-batch; a replay overwrites the same batch."""
-    (df.withColumn("batch", F.lit(int(batch_id)))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = df.withColumn("batch", F.lit(int(batch_id)))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch").parquet(path))
 
 
