@@ -37,34 +37,45 @@ def _escape_field(c: F.Column) -> F.Column:
     return F.concat(F.lit('"'), F.regexp_replace(c, r'(["\\])', r"\\$1"), F.lit('"'))
 
 
-def _points_of(df: DataFrame, metric: str) -> DataFrame:
-    names = POINT_NAMES[metric]
-    rows = df.where(F.col("metric") == F.lit(metric))
-    tag_pairs, field_pairs = [], []
+def _per_metric(build) -> F.Column:
+    """One expression choosing, by the row's metric, the value ``build(metric, names)`` gives."""
+    expr = None
+    for metric, names in POINT_NAMES.items():
+        cond = F.col("metric") == F.lit(metric)
+        expr = F.when(cond, build(metric, names)) if expr is None else expr.when(cond, build(metric, names))
+    return expr
+
+
+def _tag_map(metric, names):
+    pairs = []
     for column, name in names.items():
-        text = F.col(column).cast("string")
-        tag_pairs += [F.lit(f"tag_{name}"), text]
-        field_pairs += [F.lit(name), text]
-    measure = F.col("bytes_sent") if metric == "ip_byte" else F.col("requests")
-    tags = F.map_filter(F.create_map(*tag_pairs), lambda k, v: v.isNotNull() & (F.length(v) > 0))
-    fields = F.map_filter(F.create_map(*field_pairs), lambda k, v: v.isNotNull())
-    tag_text = F.array_join(F.transform(F.map_entries(tags), lambda e: F.concat(
-        F.lit(","), _escape_tag(e["key"]), F.lit("="), _escape_tag(e["value"]))), "")
-    field_text = F.array_join(F.transform(F.map_entries(fields), lambda e: F.concat(
-        _escape_tag(e["key"]), F.lit("="), _escape_field(e["value"]), F.lit(","))), "")
-    time_ns = F.unix_micros("window_start") * F.lit(1000)
-    line = F.concat(F.lit(metric), tag_text, F.lit(" "), field_text, F.lit("count="),
-                    F.coalesce(measure, F.lit(0)).cast("string"), F.lit("i "), time_ns.cast("string"))
-    return rows.select(
-        F.lit(metric).alias("measurement"), F.col("window_start").alias("time"), tags.alias("tags"),
-        fields.alias("fields"), F.coalesce(measure, F.lit(0)).cast("bigint").alias("count"), line.alias("line"))
+        pairs += [F.lit(f"tag_{name}"), F.col(column).cast("string")]
+    return F.create_map(*pairs)
+
+
+def _field_map(metric, names):
+    pairs = []
+    for column, name in names.items():
+        pairs += [F.lit(name), F.col(column).cast("string")]
+    return F.create_map(*pairs)
 
 
 def to_points(store: DataFrame, metrics=None) -> DataFrame:
-    """Points of the chosen metrics (all by default) as one DataFrame."""
+    """Points of the chosen metrics (all by default), built in one pass over the store."""
     names = [m if isinstance(m, str) else m.name for m in (metrics or METRICS)]
-    out = None
-    for name in names:
-        part = _points_of(store, name)
-        out = part if out is None else out.unionByName(part)
-    return out
+    rows = store.where(F.col("metric").isin(names))
+    measure = F.when(F.col("metric") == F.lit("ip_byte"), F.col("bytes_sent")).otherwise(F.col("requests"))
+    # Tags may not be empty in the line protocol; fields may be empty strings.
+    tags = F.map_filter(_per_metric(_tag_map), lambda k, v: v.isNotNull() & (F.length(v) > 0))
+    fields = F.map_filter(_per_metric(_field_map), lambda k, v: v.isNotNull())
+    count = F.coalesce(measure, F.lit(0)).cast("bigint")
+    points = rows.select(F.col("metric").alias("measurement"), F.col("window_start").alias("time"),
+                         tags.alias("tags"), fields.alias("fields"), count.alias("count"))
+    tag_text = F.array_join(F.transform(F.map_entries("tags"), lambda e: F.concat(
+        F.lit(","), _escape_tag(e["key"]), F.lit("="), _escape_tag(e["value"]))), "")
+    field_text = F.array_join(F.transform(F.map_entries("fields"), lambda e: F.concat(
+        _escape_tag(e["key"]), F.lit("="), _escape_field(e["value"]), F.lit(","))), "")
+    line = F.concat(_escape_tag(F.col("measurement")), tag_text, F.lit(" "), field_text, F.lit("count="),
+                    F.col("count").cast("string"), F.lit("i "),
+                    (F.unix_micros("time") * F.lit(1000)).cast("string"))
+    return points.withColumn("line", line)

@@ -89,16 +89,17 @@ def approx_heavy_hitter_ips(store: DataFrame, start=None, end=None, share: float
                             counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Known client IPs carrying at least ``share`` of all known-IP requests, in one pass.
 
-    Every task reduces its rows to a bounded frequent-items summary; the summaries are
-    merged by a grouping.  An IP is reported when its merged lower bound reaches
+    Every task reduces its rows to a bounded frequent-items summary (at most ``counters``
+    rows leave a task, however many addresses it saw); the summaries are merged by a
+    grouping.  An IP is reported when its merged lower bound reaches
     ``share - 1/(counters+1)`` of the total, so every IP at ``share`` is found and none
     below about ``share/2``.  ``requests`` is the merged lower bound.
     """
     rows = filter_tags(scan_metric_range(store, "user_ip", start, end), known_keys=["user_ip"])
+    # The total is one number; a plain sum finds it without running the summary twice.
+    n = int(rows.agg(F.sum("requests")).first()[0] or 0)
     summary = rows.select("user_ip", "requests").mapInPandas(_frequent_items(counters), _SUMMARY_SCHEMA)
-    merged = summary.groupBy("user_ip").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    total = merged.where(F.col("user_ip").isNull()).select("total").first()
-    n = int(total["total"] or 0) if total else 0
+    merged = summary.where(F.col("user_ip").isNotNull()).groupBy("user_ip").agg(F.sum("count").alias("count"))
     threshold = (share - 1.0 / (counters + 1)) * n
-    return (merged.where(F.col("user_ip").isNotNull() & (F.col("count") >= F.lit(max(threshold, 1.0))))
+    return (merged.where(F.col("count") >= F.lit(max(threshold, 1.0)))
             .select("user_ip", F.col("count").cast("double").alias("requests")))

@@ -219,21 +219,29 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _arrival_delay_profile(read_table(spark, tables_dir, "access_messages"))
 
 
+# Offsets per folder of the deduplicated table; a merge only joins the folders it touches.
+OFFSET_BLOCK = 1 << 20
+
+
 def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     """Merge raw messages into a table deduplicated by (topic_partition, msg_offset).
 
-    The table is partitioned by topic partition; a merge appends only positions not yet
-    present, so merging the same rows again adds nothing.
+    The table is partitioned by topic partition and offset block.  A merge appends only
+    positions not yet present, so merging the same rows again adds nothing; the join
+    includes the partition columns, so Spark can prune the blocks the new rows miss.
     """
+    block = F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("offset_block")
+    keys = ("topic_partition", "offset_block", "msg_offset")
+    fresh = dedupe_messages(incoming.select(*S.RAW_MESSAGES_SCHEMA.fieldNames(), block), keys)
     try:
         existing = spark.read.parquet(table)
     except Exception as err:  # the table does not exist yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        fresh = dedupe_messages(incoming)
     else:
-        fresh = merge_new_messages(existing, incoming)
-    fresh.select(*S.RAW_MESSAGES_SCHEMA.fieldNames()).write.mode("append").partitionBy("topic_partition").parquet(table)
+        fresh = merge_new_messages(existing, fresh, keys)
+    (fresh.hint("rebalance", "topic_partition", "offset_block").write.mode("append")
+          .partitionBy("topic_partition", "offset_block").parquet(table))
 
 
 def dedupe_raw_messages(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.columns import floor_time, utc_day
 from streamtally.operators.codec import decode_enriched, encode_enriched
-from streamtally.operators.enrich import add_coordinates, accepted, parse_raw, rejected
+from streamtally.operators.enrich import accepted, checked_dimension, join_coordinates, parse_raw, rejected
 from streamtally.operators.metrics import METRIC_INPUT_COLUMNS, compute_metrics, metric
 from streamtally.sources.metric_store import write_metrics_batch
 from streamtally.sources.topics import read_enriched, read_raw
@@ -64,11 +64,13 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
     if max_files_per_trigger and fmt != "kafka":
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     raw = read_raw(spark, source, fmt, stream=True, options=opts)
+    # Check the dimension once; every batch then joins the same checked rows.
+    dim, small = checked_dimension(countries)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_raw(batch).persist()
         try:
-            log = add_coordinates(accepted(parsed), countries)
+            log = join_coordinates(accepted(parsed), dim, small)
             _write_batch(log.withColumn("day", utc_day("ts")), f"{out_dir}/log", batch_id, ("day",))
             _write_batch(encode_enriched(log), f"{out_dir}/messages", batch_id)
             _write_batch(rejected(parsed), f"{out_dir}/rejects", batch_id)
