@@ -25,7 +25,7 @@ from streamtally.operators.quality import (
     merge_new_messages, unknown_country_codes as _unknown_codes,
 )
 from streamtally.sources.metric_store import read_metric_store, write_metrics_batch
-from streamtally.sources.tables import read_table, table_path
+from streamtally.sources.tables import read_table, read_topic_table, table_path
 from streamtally.sources.workspace import new_run_dir
 from streamtally.streaming.jobs import (
     run_decode_stream, run_enrich_stream, run_metric_stream, run_processing_time_counts,
@@ -169,7 +169,7 @@ def rebuild_metric_store(spark: SparkSession, tables_dir: str, store: str | None
     leaves the store as it was.
     """
     store = store or f"{new_run_dir(spark, 'rebuild_metric_store')}/store"
-    log, _ = decode_enriched(read_table(spark, tables_dir, "enriched_messages"))
+    log, _ = decode_enriched(read_topic_table(spark, tables_dir, "enriched_messages"))
     write_metrics_batch(compute_metrics(log, METRICS), store)
     return read_metric_store(spark, store).select(*S.METRIC_COLUMNS)
 
@@ -182,8 +182,8 @@ def raw_backfill(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     replaced as a whole or by partition, so a rerun leaves them unchanged.
     """
     run_dir = run_dir or new_run_dir(spark, "raw_log_metrics_backfill")
-    log, rejects = enrich(read_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
-    (log.withColumn("day", utc_day("ts")).hint("rebalance", "day").write.mode("overwrite")
+    log, rejects = enrich(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
+    (log.withColumn("day", utc_day("ts")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{run_dir}/log"))
     rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
     stored_log = spark.read.parquet(f"{run_dir}/log")
@@ -205,18 +205,18 @@ def raw_top_movies_by_plays(spark: SparkSession, tables_dir: str, k: int = 10) -
 
 def enrichment_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily accepted and rejected counts, unknown countries and unreadable byte counts."""
-    return _quality(read_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
+    return _quality(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
 
 
 def unknown_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country texts without a centroid among accepted requests."""
-    log, _ = enrich(read_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
+    log, _ = enrich(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
     return _unknown_codes(log, _countries(spark, tables_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly arrival counts, late arrivals and worst delay of the raw topic."""
-    return _arrival_delay_profile(read_table(spark, tables_dir, "access_messages"))
+    return _arrival_delay_profile(read_topic_table(spark, tables_dir, "access_messages"))
 
 
 # Offsets per folder of the deduplicated table; a merge only joins the folders it touches.
@@ -247,13 +247,13 @@ def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> Non
 def dedupe_raw_messages(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The raw topic with one row per topic position, merged into a deduplicated table."""
     table = table or f"{new_run_dir(spark, 'dedupe_raw_messages')}/messages"
-    upsert_messages(spark, read_table(spark, tables_dir, "access_messages"), table)
+    upsert_messages(spark, read_topic_table(spark, tables_dir, "access_messages"), table)
     return spark.read.parquet(table).select(*S.RAW_MESSAGES_SCHEMA.fieldNames())
 
 
 def late_rows_behind_watermark(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """Enriched rows that a stream with this lateness would find behind its watermark."""
-    log, _ = decode_enriched(read_table(spark, tables_dir, "enriched_messages"),
+    log, _ = decode_enriched(read_topic_table(spark, tables_dir, "enriched_messages"),
                              keep=("msg_offset", "topic_partition"))
     return rows_behind_watermark(log, lateness)
 

@@ -26,3 +26,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it arrives in fewer splits.
+
+    A topic dump can be one file with one row group, which Spark reads as a single task;
+    parsing JSON would then use one core.  Large inputs arrive in many splits and pass
+    through unchanged, so they are never shuffled by this.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A topic table, spread over the cores when it comes in too few splits (see :func:`spread`)."""
+    return spread(read_table(spark, tables_dir, name))

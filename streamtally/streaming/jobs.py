@@ -21,14 +21,13 @@ from streamtally.operators.codec import decode_enriched, encode_enriched
 from streamtally.operators.enrich import accepted, checked_dimension, join_coordinates, parse_raw, rejected
 from streamtally.operators.metrics import METRIC_INPUT_COLUMNS, compute_metrics, metric
 from streamtally.sources.metric_store import write_metrics_batch
+from streamtally.sources.tables import spread
 from streamtally.sources.topics import read_enriched, read_raw
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Append ``df`` as the output of one micro-batch; a replay overwrites the same batch."""
     out = df.withColumn("batch", F.lit(int(batch_id)))
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch").parquet(path))
 
@@ -68,7 +67,7 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
     dim, small = checked_dimension(countries)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_raw(batch).persist()
+        parsed = parse_raw(spread(batch)).persist()
         try:
             log = join_coordinates(accepted(parsed), dim, small)
             _write_batch(log.withColumn("day", utc_day("ts")), f"{out_dir}/log", batch_id, ("day",))
@@ -110,7 +109,7 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
     messages = read_enriched(spark, source, fmt, stream=True, options=opts)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        log, bad = decode_enriched(batch, columns)
+        log, bad = decode_enriched(spread(batch), columns)
         write_metrics_batch(compute_metrics(log, chosen, width), store, batch_id)
         if quarantine:
             _write_batch(bad, quarantine, batch_id)
@@ -169,7 +168,7 @@ def run_decode_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     messages = read_enriched(spark, source, fmt, stream=True, options=opts)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        log, bad = decode_enriched(batch)
+        log, bad = decode_enriched(spread(batch))
         _write_batch(log.withColumn("day", utc_day("ts")), f"{out_dir}/log", batch_id, ("day",))
         _write_batch(bad, f"{out_dir}/quarantine", batch_id)
 
