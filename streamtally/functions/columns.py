@@ -86,15 +86,20 @@ def strict_bigint(c: Column | str) -> Column:
     return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
-def to_timestamp_utc(value) -> Column:
-    """A timestamp literal read as UTC, whatever the session time zone."""
-    if isinstance(value, Column):
-        return value
+def epoch_micros(value) -> int:
+    """Microseconds since the epoch of a datetime, date or ISO text (naive values are UTC)."""
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
-        micros = int(value.timestamp()) * 1_000_000 + value.microsecond
-        return F.timestamp_micros(F.lit(micros))
+        delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     if isinstance(value, dt.date):
-        return to_timestamp_utc(dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc))
-    return to_timestamp_utc(dt.datetime.fromisoformat(str(value).replace("Z", "+00:00")))
+        return epoch_micros(dt.datetime(value.year, value.month, value.day))
+    return epoch_micros(dt.datetime.fromisoformat(str(value).replace("Z", "+00:00")))
+
+
+def to_timestamp_utc(value) -> Column:
+    """A timestamp literal read as UTC, whatever the session time zone."""
+    if isinstance(value, Column):
+        return value
+    return F.timestamp_micros(F.lit(epoch_micros(value)))

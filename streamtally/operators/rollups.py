@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.columns import floor_time, interval_micros, known, to_timestamp_utc
+from streamtally.functions.columns import epoch_micros, floor_time, interval_micros, known
 
 
 def filter_tags(df: DataFrame, equals: dict | None = None, known_keys=(), keep_missing: bool = False) -> DataFrame:
@@ -44,10 +44,9 @@ def bucket_grid(spark: SparkSession, start, end, interval, bucket_col: str = "bu
     Its size depends on the range and interval only, not on the data.
     """
     width = interval_micros(interval)
-    bounds = spark.range(1).select(F.unix_micros(to_timestamp_utc(start)).alias("lo"),
-                                   F.unix_micros(to_timestamp_utc(end)).alias("hi")).first()
-    first = -((-bounds["lo"]) // width) * width
-    count = max(0, -((-(bounds["hi"] - first)) // width))
+    lo, hi = epoch_micros(start), epoch_micros(end)
+    first = -((-lo) // width) * width
+    count = max(0, -((-(hi - first)) // width))
     return spark.range(count).select(
         F.timestamp_micros(F.lit(first) + F.col("id") * F.lit(width)).alias(bucket_col))
 
