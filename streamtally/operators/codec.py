@@ -42,6 +42,16 @@ def undecodable(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("decodable")).select(*keep)
 
 
+def type_measures(df: DataFrame) -> DataFrame:
+    """Byte count and coordinates from text to numbers; unreadable text becomes null.
+
+    A byte count must be an optional minus and digits; coordinates are any number text.
+    """
+    typed = {"body_bytes_sent": lambda c: strict_bigint(c),
+             "latitude": lambda c: c.try_cast("double"), "longitude": lambda c: c.try_cast("double")}
+    return df.select(*[typed[c](F.col(c)).alias(c) if c in typed else F.col(c) for c in df.columns])
+
+
 def decoded(parsed: DataFrame, columns: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decodable messages as typed request records; markers become nulls.
 
@@ -51,18 +61,13 @@ def decoded(parsed: DataFrame, columns: tuple[str, ...] | None = None, keep: tup
     p = F.col(_PARSED)
     out = {"ts": F.col("ts")}
     for field in S.ENRICHED_WIRE_FIELDS:
-        text = p[field]
         if field == "index":
-            out["request_class"] = text
-            continue
-        value = drop_marker(text, field)
-        if field == "body_bytes_sent":
-            value = strict_bigint(value)
-        elif field in ("latitude", "longitude"):
-            value = value.try_cast("double")
-        out[field] = value
+            out["request_class"] = p[field]
+        else:
+            out[field] = drop_marker(p[field], field)
     wanted = columns or S.ENRICHED_COLUMNS
-    return parsed.where(F.col("decodable")).select(*keep, *[out[c].alias(c) for c in wanted])
+    texts = parsed.where(F.col("decodable")).select(*keep, *[out[c].alias(c) for c in wanted])
+    return type_measures(texts)
 
 
 def decode_enriched(messages: DataFrame, columns: tuple[str, ...] | None = None,

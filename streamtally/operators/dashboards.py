@@ -3,7 +3,9 @@
 Each report takes the store rows (any DataFrame with the store's columns), a time
 range ``start <= window_start < end`` (either bound may be ``None``) and its own
 arguments, and returns a small batch DataFrame.  A key is *known* when it is not null
-and not exactly the text ``null``; see :func:`streamtally.functions.known`.
+and not exactly the text ``null``; see :func:`streamtally.functions.known`.  Reports
+that rank known keys take ``keep_missing=True`` to count a null key as a value, as the
+original dashboards did (only the text ``null`` is then dropped).
 """
 
 from __future__ import annotations
@@ -74,15 +76,17 @@ def _daily_sums(rows: DataFrame, key: str, measure: str, scale: int = 1, extra=(
     return sums, ["day", key, *extra]
 
 
-def top_viewers_by_plays(store: DataFrame, start=None, end=None, k: int = 10) -> DataFrame:
+def top_viewers_by_plays(store: DataFrame, start=None, end=None, k: int = 10, keep_missing: bool = False) -> DataFrame:
     """The ``k`` (day, token) pairs with most playlist fetches over the whole range."""
-    rows = filter_tags(scan_metric_range(store, "user", start, end), {"request_class": "INDEX"}, ["token_md5"])
+    rows = filter_tags(scan_metric_range(store, "user", start, end), {"request_class": "INDEX"}, ["token_md5"],
+                       keep_missing)
     sums, keys = _daily_sums(rows, "token_md5", "requests")
     return top_k(sums.withColumnRenamed("_v", "plays"), "plays", k, keys)
 
 
 def top_viewers_by_watch_time(store: DataFrame, start=None, end=None, k: int = 10,
-                              segment_seconds: int = SEGMENT_SECONDS, segments_only: bool = False) -> DataFrame:
+                              segment_seconds: int = SEGMENT_SECONDS, segments_only: bool = False,
+                              keep_missing: bool = False) -> DataFrame:
     """Watch-time ranking of tokens per day.
 
     As the dashboard is written, first segments and ``FALSE`` requests are ranked per
@@ -92,54 +96,62 @@ def top_viewers_by_watch_time(store: DataFrame, start=None, end=None, k: int = 1
         classes, extra = SEGMENT_CLASSES, ()
     else:
         classes, extra = ("FIRST_SEG", "FALSE"), ("request_class",)
-    rows = filter_tags(scan_metric_range(store, "user", start, end), {"request_class": classes}, ["token_md5"])
+    rows = filter_tags(scan_metric_range(store, "user", start, end), {"request_class": classes}, ["token_md5"],
+                       keep_missing)
     sums, keys = _daily_sums(rows, "token_md5", "requests", segment_seconds, extra)
     return top_k(sums.withColumnRenamed("_v", "watch_seconds"), "watch_seconds", k, keys)
 
 
-def top_movies_by_plays(store: DataFrame, start=None, end=None, k: int = 10) -> DataFrame:
+def top_movies_by_plays(store: DataFrame, start=None, end=None, k: int = 10, keep_missing: bool = False) -> DataFrame:
     """The ``k`` (day, title) pairs with most playlist fetches over the whole range."""
-    rows = filter_tags(scan_metric_range(store, "movie", start, end), {"request_class": "INDEX"}, ["movie_name"])
+    rows = filter_tags(scan_metric_range(store, "movie", start, end), {"request_class": "INDEX"}, ["movie_name"],
+                       keep_missing)
     sums, keys = _daily_sums(rows, "movie_name", "requests")
     return top_k(sums.withColumnRenamed("_v", "plays"), "plays", k, keys)
 
 
 def top_movies_by_watch_time(store: DataFrame, start=None, end=None, k: int = 10,
-                             segment_seconds: int = SEGMENT_SECONDS, segments_only: bool = False) -> DataFrame:
+                             segment_seconds: int = SEGMENT_SECONDS, segments_only: bool = False,
+                             keep_missing: bool = False) -> DataFrame:
     """Watch-time ranking of titles per day; see :func:`top_viewers_by_watch_time`."""
     if segments_only:
         classes, extra = SEGMENT_CLASSES, ()
     else:
         classes, extra = ("FIRST_SEG", "FALSE"), ("request_class",)
-    rows = filter_tags(scan_metric_range(store, "movie", start, end), {"request_class": classes}, ["movie_name"])
+    rows = filter_tags(scan_metric_range(store, "movie", start, end), {"request_class": classes}, ["movie_name"],
+                       keep_missing)
     sums, keys = _daily_sums(rows, "movie_name", "requests", segment_seconds, extra)
     return top_k(sums.withColumnRenamed("_v", "watch_seconds"), "watch_seconds", k, keys)
 
 
-def top_ips_by_requests(store: DataFrame, start=None, end=None, k: int = 10) -> DataFrame:
+def top_ips_by_requests(store: DataFrame, start=None, end=None, k: int = 10, keep_missing: bool = False) -> DataFrame:
     """The ``k`` (day, client IP) pairs with most requests over the whole range."""
-    rows = filter_tags(scan_metric_range(store, "user_ip", start, end), known_keys=["user_ip"])
+    rows = filter_tags(scan_metric_range(store, "user_ip", start, end), known_keys=["user_ip"],
+                       keep_missing=keep_missing)
     sums, keys = _daily_sums(rows, "user_ip", "requests")
     return top_k(sums.withColumnRenamed("_v", "requests"), "requests", k, keys)
 
 
-def top_ips_by_bytes(store: DataFrame, start=None, end=None, k: int = 10) -> DataFrame:
+def top_ips_by_bytes(store: DataFrame, start=None, end=None, k: int = 10, keep_missing: bool = False) -> DataFrame:
     """The ``k`` (day, client IP) pairs with most bytes sent over the whole range."""
-    rows = filter_tags(scan_metric_range(store, "ip_byte", start, end), known_keys=["user_ip"])
+    rows = filter_tags(scan_metric_range(store, "ip_byte", start, end), known_keys=["user_ip"],
+                       keep_missing=keep_missing)
     sums, keys = _daily_sums(rows, "user_ip", "bytes_sent")
     return top_k(sums.withColumnRenamed("_v", "bytes_sent"), "bytes_sent", k, keys)
 
 
-def top_organizations(store: DataFrame, start=None, end=None, k: int = 10) -> DataFrame:
+def top_organizations(store: DataFrame, start=None, end=None, k: int = 10, keep_missing: bool = False) -> DataFrame:
     """The ``k`` (day, organization) pairs with most requests over the whole range."""
-    rows = filter_tags(scan_metric_range(store, "organization", start, end), known_keys=["organization"])
+    rows = filter_tags(scan_metric_range(store, "organization", start, end), known_keys=["organization"],
+                       keep_missing=keep_missing)
     sums, keys = _daily_sums(rows, "organization", "requests")
     return top_k(sums.withColumnRenamed("_v", "requests"), "requests", k, keys)
 
 
-def _sharing(store: DataFrame, metric: str, key: str, value: str, start, end, interval, k: int) -> DataFrame:
+def _sharing(store: DataFrame, metric: str, key: str, value: str, start, end, interval, k: int,
+             keep_missing: bool = False) -> DataFrame:
     """Top ``k`` keys by the number of distinct values, or (bucket, value) pairs with ``interval``."""
-    rows = filter_tags(scan_metric_range(store, metric, start, end), known_keys=[key])
+    rows = filter_tags(scan_metric_range(store, metric, start, end), known_keys=[key], keep_missing=keep_missing)
     values = [value]
     if interval is not None:
         values = [floor_time("window_start", interval_micros(interval) / 1_000_000).alias("_bucket"), value]
@@ -147,19 +159,22 @@ def _sharing(store: DataFrame, metric: str, key: str, value: str, start, end, in
     return top_k(spread, "spread", k, [key])
 
 
-def top_tokens_by_ips(store: DataFrame, start=None, end=None, interval="1 hour", k: int = 10) -> DataFrame:
+def top_tokens_by_ips(store: DataFrame, start=None, end=None, interval="1 hour", k: int = 10,
+                      keep_missing: bool = False) -> DataFrame:
     """Token sharing: tokens by distinct (bucket, IP) pairs; ``interval=None`` counts distinct IPs."""
-    return _sharing(store, "token", "token_md5", "user_ip", start, end, interval, k)
+    return _sharing(store, "token", "token_md5", "user_ip", start, end, interval, k, keep_missing)
 
 
-def top_accounts_by_tokens(store: DataFrame, start=None, end=None, interval="1 hour", k: int = 10) -> DataFrame:
+def top_accounts_by_tokens(store: DataFrame, start=None, end=None, interval="1 hour", k: int = 10,
+                           keep_missing: bool = False) -> DataFrame:
     """Account sharing: accounts by distinct (bucket, token) pairs; ``interval=None`` counts tokens."""
-    return _sharing(store, "user_guid", "user_guid", "token_md5", start, end, interval, k)
+    return _sharing(store, "user_guid", "user_guid", "token_md5", start, end, interval, k, keep_missing)
 
 
-def top_accounts_by_ips(store: DataFrame, start=None, end=None, interval="1 hour", k: int = 10) -> DataFrame:
+def top_accounts_by_ips(store: DataFrame, start=None, end=None, interval="1 hour", k: int = 10,
+                        keep_missing: bool = False) -> DataFrame:
     """Account sharing: accounts by distinct (bucket, IP) pairs; ``interval=None`` counts IPs."""
-    return _sharing(store, "user_guid", "user_guid", "user_ip", start, end, interval, k)
+    return _sharing(store, "user_guid", "user_guid", "user_ip", start, end, interval, k, keep_missing)
 
 
 def requests_by_country(store: DataFrame, start=None, end=None) -> DataFrame:

@@ -58,6 +58,11 @@ METRIC_INPUT_COLUMNS = ("ts", "country", "latitude", "longitude", "token_md5", "
                         "body_bytes_sent")
 
 
+def located(log: DataFrame) -> DataFrame:
+    """Requests whose country has coordinates, the only ones the world map counts."""
+    return log.where(F.col("latitude").isNotNull())
+
+
 def metric(name: str) -> Metric:
     try:
         return METRICS_BY_NAME[name]

@@ -18,7 +18,7 @@ from streamtally import schemas as S
 from streamtally.functions.columns import utc_day
 from streamtally.operators.codec import decode_enriched, encode_enriched
 from streamtally.operators.dashboards import top_movies_by_plays
-from streamtally.operators.enrich import enrich
+from streamtally.operators.enrich import enrich, enrich_outcomes
 from streamtally.operators.metrics import METRICS, compute_metrics, consolidate
 from streamtally.operators.quality import (
     arrival_delay_profile as _arrival_delay_profile, dedupe_messages, enrichment_quality_report as _quality,
@@ -177,20 +177,27 @@ def rebuild_metric_store(spark: SparkSession, tables_dir: str, store: str | None
 def raw_backfill(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> str:
     """Batch run from raw messages: enriched table, rejects, then all eleven metrics.
 
-    The enriched table is written and read back before aggregating, which cuts the
-    lineage and keeps JSON parsing out of the aggregation's plan.  Every output is
-    replaced as a whole or by partition, so a rerun leaves them unchanged.
+    The JSON text is parsed once: accepted and rejected rows are written together,
+    partitioned by outcome (and accepted rows by UTC day), under ``<run_dir>/enriched``.
+    The metrics are computed from the written table, which cuts the lineage and keeps
+    JSON parsing out of the aggregation's plan.  Every output is replaced as a whole or
+    by partition, so a rerun leaves them unchanged.
     """
     run_dir = run_dir or new_run_dir(spark, "raw_log_metrics_backfill")
-    log, rejects = enrich(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
-    (log.withColumn("day", utc_day("ts")).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{run_dir}/log"))
-    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
-    stored_log = spark.read.parquet(f"{run_dir}/log")
+    outcomes = enrich_outcomes(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
+    (outcomes.withColumn("day", utc_day("ts")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "day").parquet(f"{run_dir}/enriched"))
+    stored_log = spark.read.parquet(f"{run_dir}/enriched/outcome=accepted").select(*S.ENRICHED_COLUMNS)
     write_metrics_batch(compute_metrics(stored_log, METRICS), f"{run_dir}/store")
     return run_dir
 
 
+def backfill_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Quarantined messages of a raw backfill, with the reason."""
+    return (spark.read.parquet(f"{run_dir}/enriched/outcome=rejected")
+            .select("msg_offset", "topic_partition", "ts", "value", "reason"))
+
+
 def raw_log_metrics_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eleven metrics computed end to end from raw messages, as stored."""
     run_dir = raw_backfill(spark, tables_dir)
