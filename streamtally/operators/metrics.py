@@ -92,14 +92,20 @@ def _fan_out_entry(m: Metric, key_cols: tuple[str, ...], key_types: dict) -> Col
     return entry
 
 
-def compute_metrics(log: DataFrame, metrics=None, width=WINDOW) -> DataFrame:
+def compute_metrics(log: DataFrame, metrics=None, width=WINDOW, lateness=None) -> DataFrame:
     """Windowed sums of several metrics from one read of ``log``.
 
     Output columns: ``metric, window_start, window_end``, the key columns used by the
     chosen metrics (null where not a key of the row's metric), ``requests`` (null for
     byte metrics) and ``bytes_sent`` (null for count metrics).  Missing key values form
     their own group; windows without requests give no row.
+
+    With ``lateness`` the log is a stream: a watermark trails the newest request time by
+    ``lateness``, each window is emitted once when the watermark passes its end (append
+    mode), and rows that arrive behind the watermark are dropped.
     """
+    if lateness is not None:
+        return _watermarked(log, metrics, width, lateness)
     chosen = tuple(metric(m) if isinstance(m, str) else m for m in (metrics or METRICS))
     key_cols = _metric_columns(chosen)
     key_types = {f.name: f.dataType for f in S.METRIC_SCHEMA.fields}
@@ -136,3 +142,17 @@ def consolidate(metrics_df: DataFrame) -> DataFrame:
     measures = [c for c in ("requests", "bytes_sent") if c in metrics_df.columns]
     keys = [c for c in metrics_df.columns if c not in measures and c != "day"]
     return metrics_df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+
+
+def _watermarked(log: DataFrame, metrics, width, lateness) -> DataFrame:
+    chosen = tuple(metric(m) if isinstance(m, str) else m for m in (metrics or METRICS))
+    key_cols = _metric_columns(chosen)
+    key_types = {f.name: f.dataType for f in S.METRIC_SCHEMA.fields}
+    seconds = interval_micros(width) // 1_000_000
+    entries = [_fan_out_entry(m, key_cols, key_types) for m in chosen]
+    fanned = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    rows = log.withWatermark("ts", str(lateness)).select("ts", F.inline(fanned))
+    sums = rows.groupBy(F.window("ts", f"{seconds} seconds").alias("w"), "metric", *key_cols).agg(
+        F.sum("n").alias("requests"), F.sum("b").alias("bytes_sent"))
+    return sums.select("metric", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       *key_cols, "requests", "bytes_sent")

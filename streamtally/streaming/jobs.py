@@ -175,3 +175,28 @@ def run_decode_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
     return _finish(query, wait, timeout)
+
+
+def run_watermarked_metric_stream(spark: SparkSession, source: str, out: str, checkpoint: str, metrics,
+                                  lateness: str = "10 minutes", width: str = "10 seconds", fmt: str = "parquet",
+                                  options: dict | None = None, trigger: dict | None = None,
+                                  max_files_per_trigger: int | None = None, wait: bool = True,
+                                  timeout: float | None = None):
+    """Metrics emitted once per window when the watermark closes it (append mode).
+
+    This keeps per-window state until ``lateness`` after the newest request time and
+    drops rows that arrive later; :func:`streamtally.streaming.late.rows_behind_watermark`
+    lists such rows.  Spark's file sink commits each batch exactly once.
+    """
+    chosen = tuple(metric(m) if isinstance(m, str) else m for m in metrics)
+    needed = {"ts", "body_bytes_sent", "latitude"} | {k for m in chosen for k in m.keys}
+    columns = tuple(c for c in METRIC_INPUT_COLUMNS if c in needed)
+    opts = dict(options or {})
+    if max_files_per_trigger and fmt != "kafka":
+        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    messages = read_enriched(spark, source, fmt, stream=True, options=opts)
+    log, _ = decode_enriched(messages, columns)
+    sums = compute_metrics(log, chosen, width, lateness=lateness)
+    query = (sums.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+             .trigger(**_trigger(trigger)).start(out))
+    return _finish(query, wait, timeout)

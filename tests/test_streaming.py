@@ -102,3 +102,26 @@ def test_every_count_metric_sums_to_the_log(spark, data_root):
             assert sums[m.name] == (None, want_bytes)
         else:
             assert sums[m.name][0] == (located if m.located_only else total)
+
+
+def test_watermarked_stream_emits_closed_windows_and_drops_late_rows(spark, scratch):
+    """Append mode: windows appear once closed; a row behind the watermark is not counted."""
+    from streamtally.streaming.jobs import run_watermarked_metric_stream
+
+    def batch(rows, folder):
+        df = spark.createDataFrame(rows, "msg_offset long, topic_partition int, ts string, value string")
+        df.withColumn("ts", F.to_timestamp("ts")).write.parquet(f"{scratch}/topic/{folder}")
+
+    msg = '{"index": "INDEX"}'
+    stream = dict(source=f"{scratch}/topic/*/*.parquet", out=f"{scratch}/out", checkpoint=f"{scratch}/ck",
+                  metrics=["index"], lateness="10 minutes")
+    # Each group of rows arrives in its own run; the watermark carries over in the checkpoint.
+    for folder, rows in (("a", [(1, 0, "2026-03-02 00:00:01", msg), (2, 0, "2026-03-02 00:00:03", msg)]),
+                         ("b", [(3, 0, "2026-03-02 01:00:00", msg)]),
+                         # An hour behind the newest time with ten minutes allowed: dropped.
+                         ("c", [(4, 0, "2026-03-02 00:00:05", msg)]),
+                         ("d", [(5, 0, "2026-03-02 03:00:00", msg)])):
+        batch(rows, folder)
+        run_watermarked_metric_stream(spark, **stream)
+    got = sorted((str(r.window_start), r.requests) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("2026-03-02 00:00:00", 2), ("2026-03-02 01:00:00", 1)]
