@@ -4,8 +4,8 @@ Each report takes the store rows (any DataFrame with the store's columns), a tim
 range ``start <= window_start < end`` (either bound may be ``None``) and its own
 arguments, and returns a small batch DataFrame.  A key is *known* when it is not null
 and not exactly the text ``null``; see :func:`streamtally.functions.known`.  Reports
-that rank known keys take ``keep_missing=True`` to count a null key as a value, as the
-original dashboards did (only the text ``null`` is then dropped).
+that rank known keys take ``keep_missing=True`` to count a null key as a value of its
+own (only the text ``null`` is then dropped).
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ def filter_tags(df: DataFrame, equals: dict | None = None, known_keys=(), keep_m
     ``equals`` maps a column to one value or a list of values (exact, case-sensitive).
     Each column of ``known_keys`` must be known: not null and not the text ``null``.
     With ``keep_missing`` a null key is kept and only the text ``null`` is dropped,
-    which is how the original dashboards filter.
+    so a missing key is counted as a value of its own.
     """
     for column, wanted in (equals or {}).items():
         values = list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted]

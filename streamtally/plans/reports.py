@@ -36,7 +36,7 @@ def active_viewers(spark, tables_dir, start=PERIOD_START, end=PERIOD_END):
 
 
 def active_viewers_keep_missing(spark, tables_dir, start=PERIOD_START, end=PERIOD_END):
-    """Audience as the original dashboard counts it: a missing token is one more viewer."""
+    """Audience counting a missing token as one more viewer; only the text ``null`` is dropped."""
     return D.active_viewers(metric_rows(spark, tables_dir), start, end, keep_missing=True)
 
 
