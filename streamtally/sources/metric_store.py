@@ -43,6 +43,9 @@ def write_metrics_batch(metrics: DataFrame, store: str, batch_id: int | None = N
     # Route each (metric, day) to few tasks so it gets few, well-sized files; adaptive
     # execution splits a partition that is too large and merges small ones.
     out = out.hint("rebalance", *PARTITION_COLUMNS)
+    # Rows sorted by time within each file give row groups tight time bounds, so range
+    # scans skip the groups outside the range.
+    out = out.sortWithinPartitions(*parts, "window_start")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).parquet(store))
 
