@@ -268,10 +268,9 @@ def late_rows_behind_watermark(spark: SparkSession, tables_dir: str, lateness: s
 def processing_time_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class counts per 10-second window of arrival time, from a streaming run over the topic."""
     run_dir = new_run_dir(spark, "processing_time_class_counts")
-    run_processing_time_counts(spark, table_path(tables_dir, "enriched_messages"), f"{run_dir}/counts",
+    run_processing_time_counts(spark, table_path(tables_dir, "enriched_messages"), f"{run_dir}/store",
                                f"{run_dir}/checkpoint")
-    rows = _read_output(spark, f"{run_dir}/counts")
-    return rows.groupBy("window_start", "window_end", "request_class").agg(F.sum("requests").alias("requests"))
+    return _stored_result(spark, f"{run_dir}/store", ("window_start", "window_end", "request_class", "requests"))
 
 
 # Jobs that can be started by name.

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.columns import floor_time, utc_day
+from streamtally.functions.columns import utc_day
 from streamtally.operators.codec import decode_enriched, encode_enriched
 from streamtally.operators.enrich import accepted, checked_dimension, join_coordinates, parse_raw, rejected
 from streamtally.operators.metrics import METRIC_INPUT_COLUMNS, compute_metrics, metric
@@ -92,14 +92,19 @@ class MetricStreamResult:
 def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint: str, metrics,
                       quarantine: str | None = None, fmt: str = "parquet", options: dict | None = None,
                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                      width: str = "10 seconds", wait: bool = True, timeout: float | None = None
-                      ) -> MetricStreamResult:
+                      width: str = "10 seconds", clock: str = "event", wait: bool = True,
+                      timeout: float | None = None) -> MetricStreamResult:
     """Aggregate the enriched topic into the chosen metrics, all from one read.
 
     Each micro-batch decodes only the fields the metrics need, computes every metric
     with one shuffle, and appends the partial sums to ``store`` (partitioned by metric,
     day and batch).  Undecodable messages go to ``quarantine`` when it is given.
+
+    ``clock="event"`` windows requests by their own time; ``clock="processing"`` by the
+    time their micro-batch runs, a live view that a replay does not reproduce.
     """
+    if clock not in ("event", "processing"):
+        raise ValueError(f"clock must be 'event' or 'processing', not {clock!r}")
     chosen = tuple(metric(m) if isinstance(m, str) else m for m in metrics)
     needed = {"ts", "body_bytes_sent", "latitude"} | {k for m in chosen for k in m.keys}
     columns = tuple(c for c in METRIC_INPUT_COLUMNS if c in needed)
@@ -110,6 +115,8 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         log, bad = decode_enriched(spread(batch), columns)
+        if clock == "processing":
+            log = log.withColumn("ts", F.current_timestamp())
         write_metrics_batch(compute_metrics(log, chosen, width), store, batch_id)
         if quarantine:
             _write_batch(bad, quarantine, batch_id)
@@ -123,37 +130,15 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
 def run_processing_time_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                                width: str = "10 seconds", fmt: str = "parquet", options: dict | None = None,
                                trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                               wait: bool = True, timeout: float | None = None):
+                               wait: bool = True, timeout: float | None = None) -> MetricStreamResult:
     """Requests per class and window of arrival wall-clock time, for live monitoring.
 
-    Every row of a micro-batch is stamped with the time the batch runs, which is how a
-    processing-time window sees it.  Output: ``window_start, window_end, request_class,
-    requests`` appended per batch to ``out``.
+    The class metric with ``clock="processing"``: every row of a micro-batch is stamped
+    with the time the batch runs, which is how a processing-time window sees it.
     """
-    opts = dict(options or {})
-    if max_files_per_trigger and fmt != "kafka":
-        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    messages = read_enriched(spark, source, fmt, stream=True, options=opts)
-    seconds = width
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        log, _ = decode_enriched(batch, ("ts", "request_class"))
-        arrived = log.withColumn("arrival", F.current_timestamp())
-        start = floor_time("arrival", _seconds(seconds))
-        counts = arrived.groupBy(start.alias("window_start"), "request_class").agg(
-            F.count(F.lit(1)).alias("requests"))
-        counts = counts.withColumn("window_end", F.timestamp_micros(
-            F.unix_micros("window_start") + F.lit(int(_seconds(seconds) * 1_000_000))))
-        _write_batch(counts.select("window_start", "window_end", "request_class", "requests"), out, batch_id)
-
-    query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-             .trigger(**_trigger(trigger)).start())
-    return _finish(query, wait, timeout)
-
-
-def _seconds(width) -> float:
-    from streamtally.functions.columns import interval_micros
-    return interval_micros(width) / 1_000_000
+    return run_metric_stream(spark, source, out, checkpoint, ["index"], fmt=fmt, options=options,
+                             trigger=trigger, max_files_per_trigger=max_files_per_trigger, width=width,
+                             clock="processing", wait=wait, timeout=timeout)
 
 
 def run_decode_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet",
