@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import utc_day
-from streamtally.operators.codec import decode_enriched, encode_enriched
+from streamtally.operators.codec import decode_enriched, decoded, encode_enriched, parse_enriched, undecodable
 from streamtally.operators.enrich import accepted, checked_dimension, join_coordinates, parse_raw, rejected
 from streamtally.operators.metrics import METRIC_INPUT_COLUMNS, compute_metrics, metric
 from streamtally.sources.metric_store import write_metrics_batch
@@ -114,12 +114,19 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
     messages = read_enriched(spark, source, fmt, stream=True, options=opts)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        log, bad = decode_enriched(spread(batch), columns)
-        if clock == "processing":
-            log = log.withColumn("ts", F.current_timestamp())
-        write_metrics_batch(compute_metrics(log, chosen, width), store, batch_id)
+        # Parse once per batch; the metrics and the quarantine both read the result.
+        parsed = parse_enriched(spread(batch))
         if quarantine:
-            _write_batch(bad, quarantine, batch_id)
+            parsed = parsed.persist()
+        try:
+            log = decoded(parsed, columns)
+            if clock == "processing":
+                log = log.withColumn("ts", F.current_timestamp())
+            write_metrics_batch(compute_metrics(log, chosen, width), store, batch_id)
+            if quarantine:
+                _write_batch(undecodable(parsed), quarantine, batch_id)
+        finally:
+            parsed.unpersist()
 
     query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
@@ -153,9 +160,13 @@ def run_decode_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     messages = read_enriched(spark, source, fmt, stream=True, options=opts)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        log, bad = decode_enriched(spread(batch))
-        _write_batch(log.withColumn("day", utc_day("ts")), f"{out_dir}/log", batch_id, ("day",))
-        _write_batch(bad, f"{out_dir}/quarantine", batch_id)
+        parsed = parse_enriched(spread(batch)).persist()
+        try:
+            log = decoded(parsed)
+            _write_batch(log.withColumn("day", utc_day("ts")), f"{out_dir}/log", batch_id, ("day",))
+            _write_batch(undecodable(parsed), f"{out_dir}/quarantine", batch_id)
+        finally:
+            parsed.unpersist()
 
     query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
