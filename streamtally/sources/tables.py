@@ -35,8 +35,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parsing JSON would then use one core.  Large inputs arrive in many splits and pass
     through unchanged, so they are never shuffled by this.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 

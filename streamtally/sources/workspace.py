@@ -15,7 +15,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return str(spark.conf.get("spark.master", "")).startswith("local")
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -31,7 +31,6 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="streamtally-")
     spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
