@@ -125,3 +125,15 @@ def test_watermarked_stream_emits_closed_windows_and_drops_late_rows(spark, scra
         run_watermarked_metric_stream(spark, **stream)
     got = sorted((str(r.window_start), r.requests) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("2026-03-02 00:00:00", 2), ("2026-03-02 01:00:00", 1)]
+
+
+def test_resampled_metric_equals_metric_at_the_wider_width(spark, data_root):
+    from streamtally.operators.rollups import resample
+
+    log, _ = decode_enriched(read_table(spark, f"{data_root}/odd", "enriched_messages"))
+    narrow = compute_metrics(log, ["user_ip", "ip_byte"], "10 seconds")
+    wide = compute_metrics(log, ["user_ip", "ip_byte"], "7 minutes")
+    resampled = resample(narrow, "7 minutes", ["metric", "user_ip"], ("requests", "bytes_sent"))
+    got = norm_rows(resampled.select("bucket_start", "metric", "user_ip", "requests", "bytes_sent").collect())
+    want = norm_rows(wide.select("window_start", "metric", "user_ip", "requests", "bytes_sent").collect())
+    assert got == want
