@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.classify import PLAYBACK_CLASSES, SEGMENT_CLASSES
-from streamtally.functions.columns import floor_time, interval_micros, known, utc_day, utc_hour
-from streamtally.operators.rollups import bucket_grid, count_distinct_values, filter_tags, top_k
+from streamtally.functions.columns import floor_time, utc_day, utc_hour
+from streamtally.operators.rollups import checked_interval, count_distinct_values, filter_tags, resample, top_k
 from streamtally.sources.metric_store import scan_metric_range
 
 SEGMENT_SECONDS = 6
@@ -53,12 +53,9 @@ def watch_seconds_series(store: DataFrame, start, end, interval="1 hour",
 
     Every bucket of the range appears; a bucket without segment requests holds null.
     """
-    spark = store.sparkSession
-    grid = bucket_grid(spark, start, end, interval, "bucket")
     rows = filter_tags(scan_metric_range(store, "index", start, end), {"request_class": SEGMENT_CLASSES})
-    sums = (rows.groupBy(floor_time("window_start", interval_micros(interval) / 1_000_000).alias("bucket"))
-            .agg((F.sum("requests") * F.lit(segment_seconds)).cast("bigint").alias("watch_seconds")))
-    return grid.join(sums, "bucket", "left").select("bucket", "watch_seconds")
+    series = resample(rows, interval, (), ("requests",), bucket_col="bucket", fill="null", start=start, end=end)
+    return series.select("bucket", (F.col("requests") * F.lit(segment_seconds)).cast("bigint").alias("watch_seconds"))
 
 
 def route_viewing_hours(store: DataFrame, start=None, end=None, route: str = "ovod") -> DataFrame:
@@ -154,7 +151,7 @@ def _sharing(store: DataFrame, metric: str, key: str, value: str, start, end, in
     rows = filter_tags(scan_metric_range(store, metric, start, end), known_keys=[key], keep_missing=keep_missing)
     values = [value]
     if interval is not None:
-        values = [floor_time("window_start", interval_micros(interval) / 1_000_000).alias("_bucket"), value]
+        values = [floor_time("window_start", checked_interval(interval) / 1_000_000).alias("_bucket"), value]
     spread = count_distinct_values(rows, key, values, "spread")
     return top_k(spread, "spread", k, [key])
 

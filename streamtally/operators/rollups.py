@@ -27,15 +27,41 @@ def filter_tags(df: DataFrame, equals: dict | None = None, known_keys=(), keep_m
     return df
 
 
+# Width of the stored metric windows; coarser buckets must be whole multiples of it.
+STORED_WIDTH = "10 seconds"
+
+
+def checked_interval(interval, width=STORED_WIDTH) -> int:
+    """``interval`` in microseconds, refused unless it is a whole number of stored windows.
+
+    A bucket that is not a multiple of the window width would split windows between
+    buckets, and the stored rows cannot say how.
+    """
+    micros, base = interval_micros(interval), interval_micros(width)
+    if micros % base:
+        raise ValueError(f"interval {interval!r} is not a multiple of the {width} metric windows")
+    return micros
+
+
 def resample(df: DataFrame, interval, keys=(), measures=("requests",), time_col: str = "window_start",
-             bucket_col: str = "bucket_start") -> DataFrame:
+             bucket_col: str = "bucket_start", fill: str | None = None, start=None, end=None,
+             width=STORED_WIDTH) -> DataFrame:
     """Sum rows into epoch-aligned buckets of ``interval`` per key; empty buckets give no row.
 
-    Exact when ``interval`` is a multiple of the rows' own width, so resampling by an hour
-    and then by a day equals resampling by a day.
+    Exact because ``interval`` must be a multiple of the rows' own ``width``, so
+    resampling by an hour and then by a day equals resampling by a day.  With
+    ``fill="null"`` (no keys) every bucket of ``[start, end)`` appears, empty ones with
+    null measures.
     """
-    bucket = floor_time(time_col, interval_micros(interval) / 1_000_000).alias(bucket_col)
-    return df.groupBy(bucket, *keys).agg(*[F.sum(m).alias(m) for m in measures])
+    micros = checked_interval(interval, width)
+    bucket = floor_time(time_col, micros / 1_000_000).alias(bucket_col)
+    sums = df.groupBy(bucket, *keys).agg(*[F.sum(m).alias(m) for m in measures])
+    if fill is None:
+        return sums
+    if fill != "null" or keys or start is None or end is None:
+        raise ValueError("fill='null' needs start and end and works on a series without keys")
+    grid = bucket_grid(df.sparkSession, start, end, interval, bucket_col)
+    return grid.join(sums, bucket_col, "left")
 
 
 def bucket_grid(spark: SparkSession, start, end, interval, bucket_col: str = "bucket") -> DataFrame:

@@ -116,3 +116,12 @@ def test_bucket_grid(spark):
     grid = bucket_grid(spark, "2026-03-02T00:30:00", "2026-03-02T03:00:00", "1 hour").collect()
     assert [r.bucket.hour for r in grid] == [1, 2]
     assert bucket_grid(spark, "2026-03-02", "2026-03-02", "1 hour").count() == 0
+
+
+def test_resample_refuses_intervals_that_split_windows(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2), "a", 1)], "window_start timestamp, user_ip string, requests long")
+    with pytest.raises(ValueError):
+        resample(df, "15 seconds", ["user_ip"])
+    filled = resample(df, "1 hour", (), fill="null", start="2026-03-02T00:00:00", end="2026-03-02T03:00:00")
+    assert [(r.bucket_start.hour, r.requests) for r in filled.orderBy("bucket_start").collect()] == [
+        (0, 1), (1, None), (2, None)]
