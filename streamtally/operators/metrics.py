@@ -126,14 +126,6 @@ def compute_metrics(log: DataFrame, metrics=None, width=WINDOW, lateness=None) -
     )
 
 
-def metric_frame(metrics_df: DataFrame, name: str) -> DataFrame:
-    """Rows of one metric with only its own columns: time, keys in metric order, measure."""
-    m = metric(name)
-    measure = ["requests", "bytes_sent"] if m.measure == "bytes_sent" else ["requests"]
-    return (metrics_df.where(F.col("metric") == F.lit(name))
-            .select("metric", "window_start", "window_end", *m.keys, *measure))
-
-
 def consolidate(metrics_df: DataFrame) -> DataFrame:
     """One row per metric, window and key, summing rows written separately.
 

@@ -50,9 +50,6 @@ def write_metrics_batch(metrics: DataFrame, store: str, batch_id: int | None = N
         .partitionBy(*parts).parquet(store))
 
 
-# Name kept for symmetry with the streaming writer.
-write_metrics = write_metrics_batch
-
 
 def read_metric_store(spark: SparkSession, store: str) -> DataFrame:
     """All rows of a store, with its ``day`` partition column and without ``batch``."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamtally.functions import (
     floor_time, interval_micros, known, request_class, strict_bigint, utc_day, utc_hour, with_markers,
