@@ -56,8 +56,8 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
 
     Writes three folders under ``out_dir``: ``log`` (typed records, by UTC day),
     ``messages`` (the flat JSON messages of the enriched topic) and ``rejects``
-    (quarantined messages with their reason).  The country dimension is broadcast once
-    per batch after its size and key checks.
+    (quarantined messages with their reason).  The country dimension is checked for
+    size and unique codes once, when the job starts, and broadcast to every batch.
     """
     opts = dict(options or {})
     if max_files_per_trigger and fmt != "kafka":
@@ -76,8 +76,7 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
         finally:
             parsed.unpersist()
 
-    query = (raw.writeStream.queryName(f"enrich-{abs(hash(checkpoint)) % 10**8}")
-             .option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+    query = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
     return _finish(query, wait, timeout)
 
