@@ -3,8 +3,8 @@
 Each metric is a row of :data:`METRICS`: a measurement name, its key columns, its
 measure and whether it only counts located requests.  :func:`compute_metrics` computes
 any subset in one pass: every request row is fanned out into one narrow row per
-metric (``inline`` of an array of structs), and a single ``groupBy`` over
-``(metric, window_start, keys...)`` sums them.  Spark aggregates partially before the
+metric (``inline`` of an array of structs, keys in a few generic slots), and a single
+``groupBy`` over ``(metric, window_start, slots...)`` sums them.  Spark aggregates partially before the
 shuffle, so a hot title, token or address is reduced to one row per task and window
 before it moves.
 """
@@ -75,21 +75,69 @@ def _metric_columns(metrics: tuple[Metric, ...]) -> tuple[str, ...]:
     return tuple(c for c in S.METRIC_KEY_COLUMNS if c in used)
 
 
-def _fan_out_entry(m: Metric, key_cols: tuple[str, ...], key_types: dict) -> Column:
-    """The struct one request contributes to metric ``m``, or null if it does not count."""
-    fields = [F.lit(m.name).alias("metric")]
-    for c in key_cols:
-        value = F.col(c) if c in m.keys else F.lit(None).cast(key_types[c])
-        fields.append(value.alias(c))
-    if m.measure == "bytes_sent":
-        fields += [F.lit(None).cast("bigint").alias("n"),
-                   F.coalesce(F.col("body_bytes_sent"), F.lit(0)).cast("bigint").alias("b")]
-    else:
-        fields += [F.lit(1).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("b")]
-    entry = F.struct(*fields)
-    if m.located_only:
-        entry = F.when(F.col("latitude").isNotNull(), entry)
-    return entry
+_NUMERIC_KEYS = ("latitude", "longitude")
+
+
+def _slots(m: Metric) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The metric's text keys and numeric keys, each in metric order."""
+    return (tuple(k for k in m.keys if k not in _NUMERIC_KEYS), tuple(k for k in m.keys if k in _NUMERIC_KEYS))
+
+
+def _slot_columns(chosen: tuple[Metric, ...]) -> list[str]:
+    n_text = max(len(_slots(m)[0]) for m in chosen)
+    n_num = max(len(_slots(m)[1]) for m in chosen)
+    return [f"s{i}" for i in range(n_text)] + [f"d{i}" for i in range(n_num)]
+
+
+def _fan_out(log: DataFrame, chosen: tuple[Metric, ...], keep=()) -> DataFrame:
+    """One narrow row per request and metric: ``metric``, generic key slots, ``n``, ``b``.
+
+    Keys go into a few generic slots (``s0..`` text, ``d0..`` numbers) rather than one
+    column per key name, so the grouping hashes a handful of columns instead of eleven
+    mostly-null ones.  :func:`_unpack` puts the names back after the aggregation.
+    """
+    slots = _slot_columns(chosen)
+    entries = []
+    for m in chosen:
+        text, num = _slots(m)
+        fields = [F.lit(m.name).alias("metric")]
+        for slot in slots:
+            pool, kind = (text, "string") if slot[0] == "s" else (num, "double")
+            i = int(slot[1:])
+            fields.append((F.col(pool[i]) if i < len(pool) else F.lit(None).cast(kind)).alias(slot))
+        if m.measure == "bytes_sent":
+            fields += [F.lit(None).cast("bigint").alias("n"),
+                       F.coalesce(F.col("body_bytes_sent"), F.lit(0)).cast("bigint").alias("b")]
+        else:
+            fields += [F.lit(1).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("b")]
+        entry = F.struct(*fields)
+        if m.located_only:
+            entry = F.when(F.col("latitude").isNotNull(), entry)
+        entries.append(entry)
+    array = F.array(*entries)
+    if any(m.located_only for m in chosen):
+        array = F.filter(array, lambda e: e.isNotNull())
+    return log.select(*keep, F.inline(array))
+
+
+def _unpack(sums: DataFrame, chosen: tuple[Metric, ...]) -> DataFrame:
+    """Named key columns from the generic slots; null where a key is not the metric's."""
+    key_types = {f.name: f.dataType for f in S.METRIC_SCHEMA.fields}
+    named = []
+    for column in _metric_columns(chosen):
+        expr = None
+        for m in chosen:
+            text, num = _slots(m)
+            if column in text:
+                slot = f"s{text.index(column)}"
+            elif column in num:
+                slot = f"d{num.index(column)}"
+            else:
+                continue
+            cond = F.col("metric") == F.lit(m.name)
+            expr = F.when(cond, F.col(slot)) if expr is None else expr.when(cond, F.col(slot))
+        named.append(expr.cast(key_types[column]).alias(column))
+    return sums.select("metric", "window_start", "window_end", *named, "requests", "bytes_sent")
 
 
 def compute_metrics(log: DataFrame, metrics=None, width=WINDOW, lateness=None) -> DataFrame:
@@ -104,26 +152,21 @@ def compute_metrics(log: DataFrame, metrics=None, width=WINDOW, lateness=None) -
     ``lateness``, each window is emitted once when the watermark passes its end (append
     mode), and rows that arrive behind the watermark are dropped.
     """
-    if lateness is not None:
-        return _watermarked(log, metrics, width, lateness)
     chosen = tuple(metric(m) if isinstance(m, str) else m for m in (metrics or METRICS))
-    key_cols = _metric_columns(chosen)
-    key_types = {f.name: f.dataType for f in S.METRIC_SCHEMA.fields}
     width_us = interval_micros(width)
-    entries = [_fan_out_entry(m, key_cols, key_types) for m in chosen]
-    if any(m.located_only for m in chosen):
-        fanned = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    else:
-        fanned = F.array(*entries)
-    start = floor_time("ts", width_us / 1_000_000)
-    rows = log.select(start.alias("window_start"), F.inline(fanned))
-    sums = rows.groupBy("metric", "window_start", *key_cols).agg(
-        F.sum("n").alias("requests"), F.sum("b").alias("bytes_sent"))
-    return sums.select(
-        "metric", "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us)).alias("window_end"),
-        *key_cols, "requests", "bytes_sent",
-    )
+    slots = _slot_columns(chosen)
+    measures = [F.sum("n").alias("requests"), F.sum("b").alias("bytes_sent")]
+    if lateness is not None:
+        rows = _fan_out(log.withWatermark("ts", str(lateness)), chosen, keep=("ts",))
+        window = F.window("ts", f"{width_us // 1_000_000} seconds").alias("w")
+        sums = rows.groupBy(window, "metric", *slots).agg(*measures).select(
+            "metric", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            *slots, "requests", "bytes_sent")
+        return _unpack(sums, chosen)
+    rows = _fan_out(log, chosen, keep=(floor_time("ts", width_us / 1_000_000).alias("window_start"),))
+    sums = rows.groupBy("metric", "window_start", *slots).agg(*measures).withColumn(
+        "window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us)))
+    return _unpack(sums, chosen)
 
 
 def consolidate(metrics_df: DataFrame) -> DataFrame:
@@ -134,17 +177,3 @@ def consolidate(metrics_df: DataFrame) -> DataFrame:
     measures = [c for c in ("requests", "bytes_sent") if c in metrics_df.columns]
     keys = [c for c in metrics_df.columns if c not in measures and c != "day"]
     return metrics_df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
-
-
-def _watermarked(log: DataFrame, metrics, width, lateness) -> DataFrame:
-    chosen = tuple(metric(m) if isinstance(m, str) else m for m in (metrics or METRICS))
-    key_cols = _metric_columns(chosen)
-    key_types = {f.name: f.dataType for f in S.METRIC_SCHEMA.fields}
-    seconds = interval_micros(width) // 1_000_000
-    entries = [_fan_out_entry(m, key_cols, key_types) for m in chosen]
-    fanned = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    rows = log.withWatermark("ts", str(lateness)).select("ts", F.inline(fanned))
-    sums = rows.groupBy(F.window("ts", f"{seconds} seconds").alias("w"), "metric", *key_cols).agg(
-        F.sum("n").alias("requests"), F.sum("b").alias("bytes_sent"))
-    return sums.select("metric", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       *key_cols, "requests", "bytes_sent")
