@@ -144,6 +144,7 @@ def encode_enriched_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_decoding(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                  max_files_per_trigger: int | None = None, timeout: float | None = None) -> str:
+    """Run the streaming decoder over the folder's enriched topic; return its output folder."""
     run_dir = run_dir or new_run_dir(spark, "load_enriched_topic")
     run_decode_stream(spark, table_path(tables_dir, "enriched_messages"), f"{run_dir}/out",
                       f"{run_dir}/checkpoint", max_files_per_trigger=max_files_per_trigger, timeout=timeout)

@@ -27,6 +27,7 @@ PERIOD_END = "2026-03-16T00:00:00"
 
 
 def metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored metric rows of a folder of tables."""
     return read_table(spark, tables_dir, "metric_rows")
 
 
@@ -62,130 +63,162 @@ def route_viewing_hours(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, r
 
 
 def top_viewers_by_plays(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, token) pairs with most playlist fetches over the period."""
     return D.top_viewers_by_plays(metric_rows(spark, tables_dir), start, end, k)
 
 
 def top_viewers_by_watch_time(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, token, class) groups with most watch seconds, first segments and other requests ranked per class."""
     return D.top_viewers_by_watch_time(metric_rows(spark, tables_dir), start, end, k)
 
 
 def top_viewers_by_segment_watch_time(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, token) pairs with most watch seconds from first and later segments together."""
     return D.top_viewers_by_watch_time(metric_rows(spark, tables_dir), start, end, k, segments_only=True)
 
 
 def top_movies_by_plays(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, title) pairs with most playlist fetches over the period."""
     return D.top_movies_by_plays(metric_rows(spark, tables_dir), start, end, k)
 
 
 def top_movies_by_watch_time(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, title, class) groups with most watch seconds, first segments and other requests ranked per class."""
     return D.top_movies_by_watch_time(metric_rows(spark, tables_dir), start, end, k)
 
 
 def top_movies_by_segment_watch_time(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, title) pairs with most watch seconds from first and later segments together."""
     return D.top_movies_by_watch_time(metric_rows(spark, tables_dir), start, end, k, segments_only=True)
 
 
 def top_ips_by_requests(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, client IP) pairs with most requests over the period."""
     return D.top_ips_by_requests(metric_rows(spark, tables_dir), start, end, k)
 
 
 def top_ips_by_bytes(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, client IP) pairs with most bytes sent over the period."""
     return D.top_ips_by_bytes(metric_rows(spark, tables_dir), start, end, k)
 
 
 def top_tokens_by_ips(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, interval="1 hour", k=10):
+    """Token sharing: the ten tokens seen with most (hour, client IP) pairs."""
     return D.top_tokens_by_ips(metric_rows(spark, tables_dir), start, end, interval, k)
 
 
 def top_tokens_by_distinct_ips(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """Token sharing: the ten tokens used from most distinct client IPs."""
     return D.top_tokens_by_ips(metric_rows(spark, tables_dir), start, end, None, k)
 
 
 def requests_by_country(spark, tables_dir, start=PERIOD_START, end=PERIOD_END):
+    """Map layer: located requests per country centroid over the period."""
     return D.requests_by_country(metric_rows(spark, tables_dir), start, end)
 
 
 def top_organizations(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """The ten (day, organization) pairs with most requests over the period."""
     return D.top_organizations(metric_rows(spark, tables_dir), start, end, k)
 
 
 def requests_by_status(spark, tables_dir, start=PERIOD_START, end=PERIOD_END):
+    """Requests per status label over the period, a missing status included."""
     return D.requests_by_status(metric_rows(spark, tables_dir), start, end)
 
 
 def top_accounts_by_tokens(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, interval="1 hour", k=10):
+    """Account sharing: the ten accounts seen with most (hour, token) pairs."""
     return D.top_accounts_by_tokens(metric_rows(spark, tables_dir), start, end, interval, k)
 
 
 def top_accounts_by_ips(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, interval="1 hour", k=10):
+    """Account sharing: the ten accounts seen with most (hour, client IP) pairs."""
     return D.top_accounts_by_ips(metric_rows(spark, tables_dir), start, end, interval, k)
 
 
 def top_accounts_by_distinct_tokens(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """Account sharing: the ten accounts that used most distinct tokens."""
     return D.top_accounts_by_tokens(metric_rows(spark, tables_dir), start, end, None, k)
 
 
 def top_accounts_by_distinct_ips(spark, tables_dir, start=PERIOD_START, end=PERIOD_END, k=10):
+    """Account sharing: the ten accounts that used most distinct client IPs."""
     return D.top_accounts_by_ips(metric_rows(spark, tables_dir), start, end, None, k)
 
 
 def approx_active_viewers(spark, tables_dir, start=PERIOD_START, end=PERIOD_END):
+    """Estimated audience (HyperLogLog, well within 5%) over the period."""
     return K.approx_active_viewers(metric_rows(spark, tables_dir), start, end)
 
 
 def approx_daily_viewers_per_movie(spark, tables_dir):
+    """Estimated distinct viewers per day and title, from the title-route-token metric."""
     return K.approx_daily_viewers_per_movie(metric_rows(spark, tables_dir))
 
 
 def approx_distinct_ips_per_token(spark, tables_dir):
+    """Estimated distinct client IPs per known token."""
     return K.approx_distinct_ips_per_token(metric_rows(spark, tables_dir))
 
 
 def approx_heavy_hitter_ips(spark, tables_dir, share=0.01):
+    """Client IPs carrying at least ``share`` of all requests, from mergeable per-task summaries."""
     return K.approx_heavy_hitter_ips(metric_rows(spark, tables_dir), share=share)
 
 
 def hourly_class_series(spark, tables_dir):
+    """Requests per UTC hour and request class: the traffic mix."""
     return P.hourly_class_series(metric_rows(spark, tables_dir))
 
 
 def status_hourly_series(spark, tables_dir):
+    """Requests per UTC hour and status label, to watch denial and expiry rates."""
     return P.status_hourly_series(metric_rows(spark, tables_dir))
 
 
 def organization_daily_traffic(spark, tables_dir):
+    """Requests per UTC day and organization, every organization value included."""
     return P.organization_daily_traffic(metric_rows(spark, tables_dir))
 
 
 def route_daily_viewing_hours(spark, tables_dir):
+    """Viewer-hours per UTC day and known delivery route."""
     return P.route_daily_viewing_hours(metric_rows(spark, tables_dir))
 
 
 def metric_daily_totals(spark, tables_dir):
+    """Stored rows, summed measures and distinct windows per UTC day and metric, to reconcile metrics."""
     return P.metric_daily_totals(metric_rows(spark, tables_dir))
 
 
 def ip_daily_traffic(spark, tables_dir):
+    """Requests and bytes per UTC day and client IP, the table behind both IP rankings."""
     return P.ip_daily_traffic(metric_rows(spark, tables_dir))
 
 
 def country_daily_map(spark, tables_dir):
+    """Located requests and distinct known tokens per UTC day and country centroid."""
     return P.country_daily_map(metric_rows(spark, tables_dir))
 
 
 def daily_movie_report(spark, tables_dir):
+    """Plays, segment watch seconds and distinct viewers per UTC day and known title."""
     return P.daily_movie_report(metric_rows(spark, tables_dir))
 
 
 def account_sharing_profile(spark, tables_dir):
+    """Per known account: requests, distinct tokens, distinct client IPs and active days."""
     return P.account_sharing_profile(metric_rows(spark, tables_dir))
 
 
 def token_sharing_profile(spark, tables_dir):
+    """Per known token: requests, distinct client IPs and distinct accounts."""
     return P.token_sharing_profile(metric_rows(spark, tables_dir))
 
 
 def top_metric_rows(spark, tables_dir, metric="user_ip", k=10):
+    """The ten largest per-window request sums of the client-IP metric, with key and window."""
     return P.top_metric_rows(metric_rows(spark, tables_dir), metric, "user_ip", k)
 
 
