@@ -77,3 +77,17 @@ def scan_metric_range(store: DataFrame, metric: str, start=None, end=None) -> Da
         if "day" in df.columns:
             df = df.where(F.col("day") <= utc_day(hi))
     return df
+
+
+def compact_store(spark: SparkSession, store: str, out: str, days=None) -> None:
+    """Write ``store`` (or only its ``days``) to ``out`` with one row per metric, window and key.
+
+    Partitions of ``out`` are replaced whole, so compacting again changes nothing.  With
+    ``days`` only those day folders are read, and only they are replaced.
+    """
+    from streamtally.operators.metrics import consolidate
+
+    rows = read_metric_store(spark, store)
+    if days is not None:
+        rows = rows.where(F.col("day").isin([str(d) for d in days]))
+    write_metrics_batch(consolidate(rows.drop("day")), out)

@@ -100,3 +100,15 @@ def test_range_scan_prunes_day_partitions(spark, data_root, scratch):
     direct = read_metric_store(spark, store).where(
         "metric = 'movie' AND window_start >= '2026-03-05' AND window_start < '2026-03-06'")
     assert norm_rows(scan.collect()) == norm_rows(direct.collect())
+
+
+def test_compact_store_by_day(spark, data_root, scratch):
+    from streamtally.sources.metric_store import compact_store
+
+    store = f"{scratch}/store"
+    jobs.rebuild_metric_store(spark, f"{data_root}/odd", store)
+    compact_store(spark, store, f"{scratch}/compact", days=["2026-03-05"])
+    out = read_metric_store(spark, f"{scratch}/compact")
+    assert [str(r.day) for r in out.select("day").distinct().collect()] == ["2026-03-05"]
+    src = read_metric_store(spark, store).where("day = '2026-03-05'")
+    assert out.agg(F.sum("requests")).first()[0] == src.agg(F.sum("requests")).first()[0]
