@@ -30,11 +30,17 @@ POINT_NAMES = {
 
 
 def _escape_tag(c: F.Column) -> F.Column:
-    return F.regexp_replace(c, r"([,= \\])", r"\\$1")
+    """Backslash before the characters a tag key or value cannot hold bare."""
+    for ch in ("\\", ",", "=", " "):
+        c = F.replace(c, F.lit(ch), F.lit("\\" + ch))
+    return c
 
 
 def _escape_field(c: F.Column) -> F.Column:
-    return F.concat(F.lit('"'), F.regexp_replace(c, r'(["\\])', r"\\$1"), F.lit('"'))
+    """A quoted field string with backslashes and quotes escaped."""
+    for ch in ("\\", '"'):
+        c = F.replace(c, F.lit(ch), F.lit("\\" + ch))
+    return F.concat(F.lit('"'), c, F.lit('"'))
 
 
 def _per_metric(build) -> F.Column:
@@ -46,36 +52,62 @@ def _per_metric(build) -> F.Column:
     return expr
 
 
+def _text(column: str) -> F.Column:
+    return F.col(column).cast("string")
+
+
 def _tag_map(metric, names):
     pairs = []
     for column, name in names.items():
-        pairs += [F.lit(f"tag_{name}"), F.col(column).cast("string")]
+        pairs += [F.lit(f"tag_{name}"), _text(column)]
     return F.create_map(*pairs)
 
 
 def _field_map(metric, names):
     pairs = []
     for column, name in names.items():
-        pairs += [F.lit(name), F.col(column).cast("string")]
+        pairs += [F.lit(name), _text(column)]
     return F.create_map(*pairs)
 
 
+def _tag_text(metric, names):
+    """``,tag_<name>=<value>`` for every key present; tags may not be empty."""
+    parts = []
+    for column, name in names.items():
+        value = _text(column)
+        parts.append(F.when(value.isNotNull() & (F.length(value) > 0),
+                            F.concat(F.lit(f",tag_{_plain(name)}="), _escape_tag(value))).otherwise(F.lit("")))
+    return F.concat(*parts)
+
+
+def _field_text(metric, names):
+    """``<name>="<value>",`` for every key present; field strings may be empty."""
+    parts = []
+    for column, name in names.items():
+        value = _text(column)
+        parts.append(F.when(value.isNotNull(), F.concat(F.lit(f"{_plain(name)}="), _escape_field(value), F.lit(",")))
+                     .otherwise(F.lit("")))
+    return F.concat(*parts)
+
+
+def _plain(name: str) -> str:
+    return name.replace("\\", "\\\\").replace(",", "\\,").replace("=", "\\=").replace(" ", "\\ ")
+
+
 def to_points(store: DataFrame, metrics=None) -> DataFrame:
-    """Points of the chosen metrics (all by default), built in one pass over the store."""
+    """Points of the chosen metrics (all by default), built in one pass over the store.
+
+    Every expression is built per metric from its fixed key list, so the whole
+    projection compiles into generated code.
+    """
     names = [m if isinstance(m, str) else m.name for m in (metrics or METRICS)]
     rows = store.where(F.col("metric").isin(names))
     measure = F.when(F.col("metric") == F.lit("ip_byte"), F.col("bytes_sent")).otherwise(F.col("requests"))
-    # Tags may not be empty in the line protocol; fields may be empty strings.
+    count = F.coalesce(measure, F.lit(0)).cast("bigint")
     tags = F.map_filter(_per_metric(_tag_map), lambda k, v: v.isNotNull() & (F.length(v) > 0))
     fields = F.map_filter(_per_metric(_field_map), lambda k, v: v.isNotNull())
-    count = F.coalesce(measure, F.lit(0)).cast("bigint")
-    points = rows.select(F.col("metric").alias("measurement"), F.col("window_start").alias("time"),
-                         tags.alias("tags"), fields.alias("fields"), count.alias("count"))
-    tag_text = F.array_join(F.transform(F.map_entries("tags"), lambda e: F.concat(
-        F.lit(","), _escape_tag(e["key"]), F.lit("="), _escape_tag(e["value"]))), "")
-    field_text = F.array_join(F.transform(F.map_entries("fields"), lambda e: F.concat(
-        _escape_tag(e["key"]), F.lit("="), _escape_field(e["value"]), F.lit(","))), "")
-    line = F.concat(_escape_tag(F.col("measurement")), tag_text, F.lit(" "), field_text, F.lit("count="),
-                    F.col("count").cast("string"), F.lit("i "),
-                    (F.unix_micros("time") * F.lit(1000)).cast("string"))
-    return points.withColumn("line", line)
+    line = F.concat(_escape_tag(F.col("metric")), _per_metric(_tag_text), F.lit(" "), _per_metric(_field_text),
+                    F.lit("count="), count.cast("string"), F.lit("i "),
+                    (F.unix_micros("window_start") * F.lit(1000)).cast("string"))
+    return rows.select(F.col("metric").alias("measurement"), F.col("window_start").alias("time"),
+                       tags.alias("tags"), fields.alias("fields"), count.alias("count"), line.alias("line"))
