@@ -18,7 +18,7 @@ from streamtally import schemas as S
 from streamtally.functions.columns import utc_day
 from streamtally.operators.codec import decode_enriched
 from streamtally.operators.dashboards import top_movies_by_plays
-from streamtally.operators.enrich import enrich, enrich_outcomes
+from streamtally.operators.enrich import accepted, enrich_outcomes, parse_raw
 from streamtally.operators.metrics import METRICS, compute_metrics, consolidate
 from streamtally.operators.quality import (
     arrival_delay_profile as _arrival_delay_profile, dedupe_messages, enrichment_quality_report as _quality,
@@ -218,7 +218,7 @@ def enrichment_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def unknown_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country texts without a centroid among accepted requests."""
-    log, _ = enrich(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
+    log = accepted(parse_raw(read_topic_table(spark, tables_dir, "access_messages")))
     return _unknown_codes(log, _countries(spark, tables_dir))
 
 
