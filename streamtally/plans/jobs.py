@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally import schemas as S
 from streamtally.functions.columns import utc_day
@@ -25,10 +26,11 @@ from streamtally.operators.quality import (
     merge_new_messages, unknown_country_codes as _unknown_codes,
 )
 from streamtally.sources.metric_store import read_metric_store, write_metrics_batch
-from streamtally.sources.tables import read_table, read_topic_table, table_path
+from streamtally.sources.tables import read_output, read_table, read_topic_table, table_path
 from streamtally.sources.workspace import new_run_dir
 from streamtally.streaming.jobs import (
-    run_decode_stream, run_enrich_stream, run_metric_stream, run_processing_time_counts,
+    enriched_records, enrichment_rejects, run_decode_stream, run_enrich_stream, run_metric_stream,
+    run_processing_time_counts,
 )
 from streamtally.streaming.late import rows_behind_watermark
 
@@ -120,26 +122,27 @@ def run_enrichment(spark: SparkSession, tables_dir: str, run_dir: str | None = N
     return f"{run_dir}/out"
 
 
-def _read_output(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.option("basePath", folder).parquet(folder)
+_DECODED_SCHEMA = T.StructType(list(S.ENRICHED_SCHEMA.fields) + [T.StructField("day", T.DateType()),
+                                                                  T.StructField("batch", T.IntegerType())])
+_QUARANTINE_SCHEMA = T.StructType(list(S.ENRICHED_MESSAGES_SCHEMA.fields) + [T.StructField("batch", T.IntegerType())])
+_MESSAGES_SCHEMA = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("value", T.StringType()),
+                                 T.StructField("batch", T.IntegerType())])
 
 
 def enrich_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed enriched requests written by the streaming enrichment."""
-    out = run_enrichment(spark, tables_dir)
-    return _read_output(spark, f"{out}/log").select(*S.ENRICHED_COLUMNS)
+    return enriched_records(spark, run_enrichment(spark, tables_dir))
 
 
 def enrich_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the streaming enrichment quarantined, with the reason."""
-    out = run_enrichment(spark, tables_dir)
-    return _read_output(spark, f"{out}/rejects").select("msg_offset", "topic_partition", "ts", "value", "reason")
+    return enrichment_rejects(spark, run_enrichment(spark, tables_dir))
 
 
 def encode_enriched_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat JSON messages the streaming enrichment published to the enriched topic folder."""
     out = run_enrichment(spark, tables_dir)
-    return _read_output(spark, f"{out}/messages").select("ts", "value")
+    return read_output(spark, f"{out}/messages", _MESSAGES_SCHEMA).select("ts", "value")
 
 
 def run_decoding(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -154,13 +157,14 @@ def run_decoding(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
 def load_enriched_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request table decoded from the enriched topic by the streaming decoder."""
     out = run_decoding(spark, tables_dir)
-    return _read_output(spark, f"{out}/log").select(*S.ENRICHED_COLUMNS)
+    return read_output(spark, f"{out}/log", _DECODED_SCHEMA).select(*S.ENRICHED_COLUMNS)
 
 
 def enriched_undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched-topic messages that are not one valid JSON object."""
     out = run_decoding(spark, tables_dir)
-    return _read_output(spark, f"{out}/quarantine").select("msg_offset", "topic_partition", "ts", "value")
+    return read_output(spark, f"{out}/quarantine", _QUARANTINE_SCHEMA).select(
+        "msg_offset", "topic_partition", "ts", "value")
 
 
 def rebuild_metric_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -188,14 +192,15 @@ def raw_backfill(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     outcomes = enrich_outcomes(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
     (outcomes.withColumn("day", utc_day("ts")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "day").parquet(f"{run_dir}/enriched"))
-    stored_log = spark.read.parquet(f"{run_dir}/enriched/outcome=accepted").select(*S.ENRICHED_COLUMNS)
+    stored_log = read_output(spark, f"{run_dir}/enriched", S.OUTCOME_SCHEMA).where(
+        F.col("outcome") == F.lit("accepted")).select(*S.ENRICHED_COLUMNS)
     write_metrics_batch(compute_metrics(stored_log, METRICS), f"{run_dir}/store")
     return run_dir
 
 
 def backfill_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
     """Quarantined messages of a raw backfill, with the reason."""
-    return (spark.read.parquet(f"{run_dir}/enriched/outcome=rejected")
+    return (read_output(spark, f"{run_dir}/enriched", S.OUTCOME_SCHEMA).where(F.col("outcome") == F.lit("rejected"))
             .select("msg_offset", "topic_partition", "ts", "value", "reason"))
 
 

@@ -82,3 +82,18 @@ _METRIC_TYPES = {"window_start": T.TimestampType(), "window_end": T.TimestampTyp
 METRIC_SCHEMA = T.StructType(
     [T.StructField(c, _METRIC_TYPES.get(c, T.StringType())) for c in METRIC_COLUMNS]
 )
+
+# One micro-batch of the enrichment stream or one batch backfill, accepted and rejected
+# rows together, as written partitioned by outcome and day.
+OUTCOME_SCHEMA = T.StructType(
+    [T.StructField("msg_offset", T.LongType()), T.StructField("topic_partition", T.IntegerType()),
+     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
+    + [f for f in ENRICHED_SCHEMA.fields]
+    + [T.StructField("outcome", T.StringType()), T.StructField("day", T.DateType()),
+       T.StructField("batch", T.IntegerType())]
+)
+
+# The metric store as written: rows plus the day (and, for streams, batch) partitions.
+STORED_METRIC_SCHEMA = T.StructType(
+    list(METRIC_SCHEMA.fields) + [T.StructField("day", T.DateType()), T.StructField("batch", T.IntegerType())]
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally import schemas as S
 from streamtally.functions.columns import to_timestamp_utc, utc_day
+from streamtally.sources.tables import read_output
 
 PARTITION_COLUMNS = ("metric", "day")
 
@@ -53,10 +54,7 @@ def write_metrics_batch(metrics: DataFrame, store: str, batch_id: int | None = N
 
 def read_metric_store(spark: SparkSession, store: str) -> DataFrame:
     """All rows of a store, with its ``day`` partition column and without ``batch``."""
-    df = spark.read.option("basePath", store).parquet(store)
-    if "batch" in df.columns:
-        df = df.drop("batch")
-    return df
+    return read_output(spark, store, S.STORED_METRIC_SCHEMA).drop("batch")
 
 
 def scan_metric_range(store: DataFrame, metric: str, start=None, end=None) -> DataFrame:

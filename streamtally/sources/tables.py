@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from streamtally import schemas as S
 
@@ -48,3 +50,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A topic table, spread over the cores when it comes in too few splits (see :func:`spread`)."""
     return spread(read_table(spark, tables_dir, name))
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A folder of Parquet output read with a fixed schema; a folder never written is empty.
+
+    A job writes a partition only when it has rows, so a run without rejected messages
+    leaves no quarantine folder.  Partition columns named in ``schema`` are filled from
+    the folder names.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.columns import utc_day
 from streamtally.operators.codec import decode_enriched, decoded, encode_enriched, parse_enriched, undecodable
-from streamtally.operators.enrich import accepted, checked_dimension, join_coordinates, parse_raw, rejected
+from streamtally.operators.enrich import checked_dimension, enrich_outcomes
 from streamtally.operators.metrics import METRIC_INPUT_COLUMNS, compute_metrics, metric
 from streamtally.sources.metric_store import write_metrics_batch
-from streamtally.sources.tables import spread
+from streamtally import schemas as S
+from streamtally.sources.tables import read_output, spread
 from streamtally.sources.topics import read_enriched, read_raw
 
 
@@ -54,33 +55,49 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
                       timeout: float | None = None):
     """Enrich the raw topic continuously.
 
-    Writes three folders under ``out_dir``: ``log`` (typed records, by UTC day),
-    ``messages`` (the flat JSON messages of the enriched topic) and ``rejects``
-    (quarantined messages with their reason).  The country dimension is checked for
-    size and unique codes once, when the job starts, and broadcast to every batch.
+    Writes two folders under ``out_dir``.  ``records`` holds every message once,
+    partitioned by ``outcome``: ``outcome=accepted`` is the typed enriched table (by UTC
+    day) and ``outcome=rejected`` the quarantine with its reasons.  ``messages`` holds
+    the flat JSON messages of the enriched topic.  Each batch parses its JSON once.  The
+    country dimension is checked for size and unique codes once, when the job starts,
+    and broadcast to every batch.
     """
     opts = dict(options or {})
     if max_files_per_trigger and fmt != "kafka":
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     raw = read_raw(spark, source, fmt, stream=True, options=opts)
-    # Check the dimension once; every batch then joins the same checked rows.
-    dim, small = checked_dimension(countries)
+    checked = checked_dimension(countries)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_raw(spread(batch)).persist()
+        outcomes = enrich_outcomes(spread(batch), countries, checked).persist()
         try:
-            log = join_coordinates(accepted(parsed), dim, small)
-            _write_batch(log.withColumn("day", utc_day("ts")), f"{out_dir}/log", batch_id, ("day",))
-            _write_batch(encode_enriched(log), f"{out_dir}/messages", batch_id)
-            _write_batch(rejected(parsed), f"{out_dir}/rejects", batch_id)
+            _write_batch(outcomes.withColumn("day", utc_day("ts")), f"{out_dir}/records", batch_id,
+                         ("outcome", "day"))
+            accepted_rows = outcomes.where(F.col("outcome") == F.lit("accepted"))
+            _write_batch(encode_enriched(accepted_rows), f"{out_dir}/messages", batch_id)
         finally:
-            parsed.unpersist()
+            outcomes.unpersist()
 
     query = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
     return _finish(query, wait, timeout)
 
 
+def _outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
+    return read_output(spark, folder, S.OUTCOME_SCHEMA).where(F.col("outcome") == F.lit(outcome))
+
+
+def enriched_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed enriched table written by :func:`run_enrich_stream`."""
+    return _outcome(spark, f"{out_dir}/records", "accepted").select(*S.ENRICHED_COLUMNS)
+
+
+def enrichment_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine written by :func:`run_enrich_stream`: position, time, text and reason."""
+    return (_outcome(spark, f"{out_dir}/records", "rejected")
+            .select("msg_offset", "topic_partition", "ts", "value", "reason"))
+
+
 @dataclass
 class MetricStreamResult:
     query: object

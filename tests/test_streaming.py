@@ -13,7 +13,7 @@ from streamtally.operators.metrics import METRICS, compute_metrics, consolidate
 from streamtally.plans.jobs import METRIC_JOBS
 from streamtally.sources.metric_store import read_metric_store
 from streamtally.sources.tables import read_table
-from streamtally.streaming.jobs import run_enrich_stream, run_metric_stream
+from streamtally.streaming.jobs import enriched_records, enrichment_rejects, run_enrich_stream, run_metric_stream
 
 from conftest import norm_rows
 
@@ -81,9 +81,9 @@ def test_enrich_stream_equals_batch(spark, data_root, scratch):
     countries = read_table(spark, tables, "country_centroids")
     run_enrich_stream(spark, staged, countries, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
     log, rejects = enrich(read_table(spark, tables, "access_messages"), countries)
-    got_log = spark.read.parquet(f"{scratch}/out/log").select(*log.columns)
+    got_log = enriched_records(spark, f"{scratch}/out").select(*log.columns)
     assert collections.Counter(norm_rows(got_log.collect())) == collections.Counter(norm_rows(log.collect()))
-    got_rej = spark.read.parquet(f"{scratch}/out/rejects").select(*rejects.columns)
+    got_rej = enrichment_rejects(spark, f"{scratch}/out").select(*rejects.columns)
     assert norm_rows(got_rej.collect()) == norm_rows(rejects.collect())
     assert spark.read.parquet(f"{scratch}/out/messages").count() == log.count()
 
@@ -137,3 +137,16 @@ def test_resampled_metric_equals_metric_at_the_wider_width(spark, data_root):
     got = norm_rows(resampled.select("bucket_start", "metric", "user_ip", "requests", "bytes_sent").collect())
     want = norm_rows(wide.select("window_start", "metric", "user_ip", "requests", "bytes_sent").collect())
     assert got == want
+
+
+def test_outputs_without_rows_read_as_empty(spark, scratch):
+    """A run without rejected messages leaves no quarantine folder; it reads as empty."""
+    from streamtally.schemas import COUNTRY_SCHEMA, RAW_MESSAGES_SCHEMA
+
+    rows = [(1, 0, None, __import__("datetime").datetime(2026, 3, 2), '{"user_info": {}, "country": "DE"}')]
+    spark.createDataFrame(rows, RAW_MESSAGES_SCHEMA).write.parquet(f"{scratch}/raw")
+    countries = spark.createDataFrame([("DE", 51.0, 10.0)], COUNTRY_SCHEMA)
+    run_enrich_stream(spark, f"{scratch}/raw", countries, f"{scratch}/out", f"{scratch}/ck")
+    assert enrichment_rejects(spark, f"{scratch}/out").count() == 0
+    assert [r.latitude for r in enriched_records(spark, f"{scratch}/out").collect()] == [51.0]
+    assert read_metric_store(spark, f"{scratch}/never-written").count() == 0
