@@ -87,19 +87,32 @@ def _frequent_items(counters: int):
 
 def approx_heavy_hitter_ips(store: DataFrame, start=None, end=None, share: float = 0.01,
                             counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Known client IPs carrying at least ``share`` of all known-IP requests, in one pass.
-
-    Every task reduces its rows to a bounded frequent-items summary (at most ``counters``
-    rows leave a task, however many addresses it saw); the summaries are merged by a
-    grouping.  An IP is reported when its merged lower bound reaches
-    ``share - 1/(counters+1)`` of the total, so every IP at ``share`` is found and none
-    below about ``share/2``.  ``requests`` is the merged lower bound.
+    """Known client IPs carrying at least ``share`` of all known-IP requests.
+
+    First pass: every task reduces its rows to a bounded frequent-items summary (at most
+    ``counters`` rows leave a task, however many addresses it saw), and a grouping merges
+    the summaries.  Merged counts are short by at most N / (counters + 1), so every IP
+    at ``share`` has a merged count of at least ``share - 1/(counters+1)`` of N.  At most
+    1 / (share - 1/(counters+1)) IPs can reach that, about a hundred, so the candidates
+    are collected.  Second pass: their requests are counted exactly, and those at
+    ``share`` or more are returned with exact ``requests``.
     """
     rows = filter_tags(scan_metric_range(store, "user_ip", start, end), known_keys=["user_ip"])
-    # The total is one number; a plain sum finds it without running the summary twice.
-    n = int(rows.agg(F.sum("requests")).first()[0] or 0)
-    summary = rows.select("user_ip", "requests").mapInPandas(_frequent_items(counters), _SUMMARY_SCHEMA)
-    merged = summary.where(F.col("user_ip").isNotNull()).groupBy("user_ip").agg(F.sum("count").alias("count"))
-    threshold = (share - 1.0 / (counters + 1)) * n
-    return (merged.where(F.col("count") >= F.lit(max(threshold, 1.0)))
-            .select("user_ip", F.col("count").cast("double").alias("requests")))
+    eps = 1.0 / (counters + 1)
+    if share <= eps:
+        raise ValueError(f"share must exceed 1/(counters+1) = {eps:g}")
+    summary = rows.select("user_ip", "requests").mapInPandas(_frequent_items(counters), _SUMMARY_SCHEMA).persist()
+    try:
+        n = int(summary.where(F.col("user_ip").isNull()).agg(F.sum("total")).first()[0] or 0)
+        merged = summary.where(F.col("user_ip").isNotNull()).groupBy("user_ip").agg(F.sum("count").alias("count"))
+        bound = int(1.0 / (share - eps)) + 1
+        candidates = [r.user_ip for r in merged.where(F.col("count") >= F.lit((share - eps) * n))
+                      .select("user_ip").limit(bound + 1).collect()]
+    finally:
+        summary.unpersist()
+    if len(candidates) > bound:
+        raise AssertionError("frequent-items summary returned more candidates than its bound allows")
+    exact = (rows.where(F.col("user_ip").isin(candidates)).groupBy("user_ip")
+             .agg(F.sum("requests").alias("requests")))
+    return (exact.where(F.col("requests") >= F.lit(share * n))
+            .select("user_ip", F.col("requests").cast("double").alias("requests")))

@@ -50,6 +50,9 @@ def test_heavy_hitters_bounds(spark, data_root):
             assert ip not in got
     for ip, est in got.items():
         assert abs(est - sums[ip]) <= 0.01 * sums[ip]
+    # With few counters the candidates still include every heavy address.
+    small = {r.user_ip: r.requests for r in K.approx_heavy_hitter_ips(store, counters=200).collect()}
+    assert small == {ip: float(n) for ip, n in sums.items() if n >= 0.01 * total}
 
 
 def test_frequent_items_summary_error_bound(spark):
