@@ -234,6 +234,7 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Offsets per folder of the deduplicated table; a merge only joins the folders it touches.
 OFFSET_BLOCK = 1 << 20
+_DEDUPED_SCHEMA = T.StructType(list(S.RAW_MESSAGES_SCHEMA.fields) + [T.StructField("offset_block", T.LongType())])
 
 
 def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> None:
@@ -246,13 +247,8 @@ def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> Non
     block = F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("offset_block")
     keys = ("topic_partition", "offset_block", "msg_offset")
     fresh = dedupe_messages(incoming.select(*S.RAW_MESSAGES_SCHEMA.fieldNames(), block), keys)
-    try:
-        existing = spark.read.parquet(table)
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    else:
-        fresh = merge_new_messages(existing, fresh, keys)
+    existing = read_output(spark, table, _DEDUPED_SCHEMA)
+    fresh = merge_new_messages(existing, fresh, keys)
     (fresh.hint("rebalance", "topic_partition", "offset_block").write.mode("append")
           .partitionBy("topic_partition", "offset_block").parquet(table))
 
@@ -261,7 +257,7 @@ def dedupe_raw_messages(spark: SparkSession, tables_dir: str, table: str | None
     """The raw topic with one row per topic position, merged into a deduplicated table."""
     table = table or f"{new_run_dir(spark, 'dedupe_raw_messages')}/messages"
     upsert_messages(spark, read_topic_table(spark, tables_dir, "access_messages"), table)
-    return spark.read.parquet(table).select(*S.RAW_MESSAGES_SCHEMA.fieldNames())
+    return read_output(spark, table, _DEDUPED_SCHEMA).select(*S.RAW_MESSAGES_SCHEMA.fieldNames())
 
 
 def late_rows_behind_watermark(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
