@@ -32,6 +32,11 @@ def _read(spark: SparkSession, path_or_topic: str, fmt: str, schema, stream: boo
           options: dict | None) -> DataFrame:
     options = dict(options or {})
     if fmt == "kafka":
+        # Split topic partitions into at least one task per core without a shuffle.
+        try:
+            options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
+        except Exception:  # sessions without a SparkContext leave the split to the source
+            pass
         reader = spark.readStream if stream else spark.read
         raw = reader.format("kafka").option("subscribe", path_or_topic).options(**options).load()
         return raw.select(
