@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -247,8 +248,13 @@ def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> Non
     block = F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("offset_block")
     keys = ("topic_partition", "offset_block", "msg_offset")
     fresh = dedupe_messages(incoming.select(*S.RAW_MESSAGES_SCHEMA.fieldNames(), block), keys)
-    existing = read_output(spark, table, _DEDUPED_SCHEMA)
-    fresh = merge_new_messages(existing, fresh, keys)
+    try:
+        existing = spark.read.schema(_DEDUPED_SCHEMA).parquet(table)
+    except AnalysisException as err:  # a first merge creates the table
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    else:
+        fresh = merge_new_messages(existing, fresh, keys)
     (fresh.hint("rebalance", "topic_partition", "offset_block").write.mode("append")
           .partitionBy("topic_partition", "offset_block").parquet(table))
 
