@@ -112,3 +112,21 @@ def test_compact_store_by_day(spark, data_root, scratch):
     assert [str(r.day) for r in out.select("day").distinct().collect()] == ["2026-03-05"]
     src = read_metric_store(spark, store).where("day = '2026-03-05'")
     assert out.agg(F.sum("requests")).first()[0] == src.agg(F.sum("requests")).first()[0]
+
+
+def test_raw_backfill_rerun_leaves_outputs_unchanged(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    run = f"{scratch}/run"
+
+    def outputs():
+        store = norm_rows(read_metric_store(spark, f"{run}/store").drop("day").collect())
+        log = norm_rows(spark.read.schema(S.OUTCOME_SCHEMA).parquet(f"{run}/enriched").drop("batch").collect())
+        return store, log
+
+    jobs.raw_backfill(spark, tables, run)
+    first = outputs()
+    jobs.raw_backfill(spark, tables, run)
+    assert outputs() == first
+    rejected = jobs.backfill_rejects(spark, run).count()
+    accepted = spark.read.schema(S.OUTCOME_SCHEMA).parquet(f"{run}/enriched").where("outcome = 'accepted'").count()
+    assert rejected + accepted == read_table(spark, tables, "access_messages").count()
