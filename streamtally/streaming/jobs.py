@@ -52,7 +52,7 @@ def _finish(query, wait: bool, timeout: float | None):
 def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, out_dir: str, checkpoint: str,
                       fmt: str = "parquet", options: dict | None = None, trigger: dict | None = None,
                       max_files_per_trigger: int | None = None, wait: bool = True,
-                      timeout: float | None = None):
+                      timeout: float | None = None, publish: dict | None = None):
     """Enrich the raw topic continuously.
 
     Writes two folders under ``out_dir``.  ``records`` holds every message once,
@@ -61,6 +61,10 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
     the flat JSON messages of the enriched topic.  Each batch parses its JSON once.  The
     country dimension is checked for size and unique codes once, when the job starts,
     and broadcast to every batch.
+
+    ``publish`` (Kafka writer options, including ``topic``) also sends the messages to a
+    Kafka topic.  Kafka takes them at least once: a batch replayed after a failure is
+    sent again, while the folders above are replaced exactly.
     """
     opts = dict(options or {})
     if max_files_per_trigger and fmt != "kafka":
@@ -74,7 +78,10 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
             _write_batch(outcomes.withColumn("day", utc_day("ts")), f"{out_dir}/records", batch_id,
                          ("outcome", "day"))
             accepted_rows = outcomes.where(F.col("outcome") == F.lit("accepted"))
-            _write_batch(encode_enriched(accepted_rows), f"{out_dir}/messages", batch_id)
+            messages = encode_enriched(accepted_rows)
+            _write_batch(messages, f"{out_dir}/messages", batch_id)
+            if publish:
+                messages.select("value").write.format("kafka").options(**publish).save()
         finally:
             outcomes.unpersist()
 
