@@ -63,3 +63,30 @@ def test_encode_then_decode_round_trip(spark, data_root):
         F.when(F.col(c) != F.lit(B.MARKERS[c]), F.col(c)).alias(c) if c in string_fields else F.col(c)
         for c in log.columns])
     assert _multiset(back.collect()) == _multiset(expected.collect())
+
+
+def test_dimension_with_repeated_codes_is_refused(spark):
+    from streamtally.operators.enrich import add_coordinates
+    from streamtally.schemas import COUNTRY_SCHEMA
+
+    log = spark.createDataFrame([("DE",)], "country string")
+    twice = spark.createDataFrame([("DE", 1.0, 2.0), ("DE", 3.0, 4.0)], COUNTRY_SCHEMA)
+    with pytest.raises(ValueError):
+        add_coordinates(log, twice)
+
+
+def test_large_dimension_joins_by_shuffle_with_the_same_rows(spark, data_root):
+    from streamtally.operators.enrich import add_coordinates, accepted, parse_raw
+
+    tables = f"{data_root}/odd"
+    records = accepted(parse_raw(read_table(spark, tables, "access_messages")))
+    countries = read_table(spark, tables, "country_centroids")
+    broadcast = add_coordinates(records, countries)
+    shuffled = add_coordinates(records, countries, limit=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert _multiset(shuffled.collect()) == _multiset(broadcast.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
