@@ -80,12 +80,18 @@ def _stored_result(spark: SparkSession, store: str, columns) -> DataFrame:
 
 
 def run_metric_job(spark: SparkSession, name: str, tables_dir: str, run_dir: str | None = None,
-                   max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
-    """Run the streaming metric job ``name`` over the folder's enriched topic until it is drained."""
+                   max_files_per_trigger: int | None = None, timeout: float | None = None,
+                   quarantine: bool = False) -> DataFrame:
+    """Run the streaming metric job ``name`` over the folder's enriched topic until it is drained.
+
+    Undecodable messages are skipped; the decoding job (``load_enriched_topic``) keeps the
+    one quarantine of the topic.  ``quarantine=True`` makes this job keep its own as well.
+    """
     job = METRIC_JOBS[name]
     run_dir = run_dir or new_run_dir(spark, name)
     run_metric_stream(spark, table_path(tables_dir, "enriched_messages"), f"{run_dir}/store",
-                      f"{run_dir}/checkpoint", job.metrics, quarantine=f"{run_dir}/quarantine",
+                      f"{run_dir}/checkpoint", job.metrics,
+                      quarantine=f"{run_dir}/quarantine" if quarantine else None,
                       max_files_per_trigger=max_files_per_trigger, timeout=timeout)
     return _stored_result(spark, f"{run_dir}/store", job.columns)
 
