@@ -150,3 +150,20 @@ def test_outputs_without_rows_read_as_empty(spark, scratch):
     assert enrichment_rejects(spark, f"{scratch}/out").count() == 0
     assert [r.latitude for r in enriched_records(spark, f"{scratch}/out").collect()] == [51.0]
     assert read_metric_store(spark, f"{scratch}/never-written").count() == 0
+
+
+def test_processing_clock_stamps_arrival_time(spark, data_root, scratch):
+    import datetime as dt
+
+    import pytest
+
+    with pytest.raises(ValueError):
+        run_metric_stream(spark, f"{scratch}/none", f"{scratch}/s0", f"{scratch}/c0", ["index"], clock="wall")
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=10)
+    tables = f"{data_root}/odd"
+    run_metric_stream(spark, f"{tables}/enriched_messages.parquet", f"{scratch}/store", f"{scratch}/ck", ["index"],
+                      clock="processing")
+    rows = read_metric_store(spark, f"{scratch}/store")
+    decodable, _ = decode_enriched(read_table(spark, tables, "enriched_messages"))
+    assert rows.agg(F.sum("requests")).first()[0] == decodable.count()
+    assert rows.agg(F.min("window_start")).first()[0] >= before
