@@ -89,3 +89,8 @@ def compact_store(spark: SparkSession, store: str, out: str, days=None) -> None:
     if days is not None:
         rows = rows.where(F.col("day").isin([str(d) for d in days]))
     write_metrics_batch(consolidate(rows.drop("day")), out)
+
+
+def read_metric(spark: SparkSession, store: str, metric: str, start=None, end=None) -> DataFrame:
+    """One metric of the store at ``store`` over ``start <= window_start < end``, pruned by partition."""
+    return scan_metric_range(read_metric_store(spark, store), metric, start, end)

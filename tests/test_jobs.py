@@ -100,6 +100,9 @@ def test_range_scan_prunes_day_partitions(spark, data_root, scratch):
     direct = read_metric_store(spark, store).where(
         "metric = 'movie' AND window_start >= '2026-03-05' AND window_start < '2026-03-06'")
     assert norm_rows(scan.collect()) == norm_rows(direct.collect())
+    from streamtally.sources import read_metric
+    assert norm_rows(read_metric(spark, store, "movie", "2026-03-05", "2026-03-06").collect()) == norm_rows(
+        direct.collect())
 
 
 def test_compact_store_by_day(spark, data_root, scratch):
