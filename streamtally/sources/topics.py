@@ -85,11 +85,3 @@ def write_enriched(messages: DataFrame, path_or_topic: str, checkpoint: str, fmt
     if fmt == "kafka":
         return writer.format("kafka").option("topic", path_or_topic).start()
     return writer.format(fmt).start(path_or_topic)
-
-
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
-    """Write a batch DataFrame as Parquet, replacing ``path`` by default."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
