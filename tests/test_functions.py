@@ -124,3 +124,17 @@ def test_resample_refuses_intervals_that_split_windows(spark):
     filled = resample(df, "1 hour", (), fill="null", start="2026-03-02T00:00:00", end="2026-03-02T03:00:00")
     assert [(r.bucket_start.hour, r.requests) for r in filled.orderBy("bucket_start").collect()] == [
         (0, 1), (1, None), (2, None)]
+
+
+def test_exact_glob_matches_only_the_given_path(tmp_path):
+    import glob as pyglob
+
+    from streamtally.sources.topics import exact_glob
+
+    (tmp_path / "enriched.parquet").write_text("x")
+    (tmp_path / "enriched.parquet.bak").write_text("x")
+    pattern = exact_glob(str(tmp_path / "enriched.parquet"))
+    assert pattern.endswith("enriched.parque[t]")
+    assert pyglob.glob(pattern) == [str(tmp_path / "enriched.parquet")]
+    assert exact_glob("/data/topic/") == "/data/topi[c]"
+    assert exact_glob("/data/*/part-*.parquet") == "/data/*/part-*.parquet"
