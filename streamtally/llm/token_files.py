@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,43 +27,55 @@ BLOCK = 512
 END_ID = 2
 ROW_TOKENS = 1 << 19
 _FILE = "first_doc long, n_tokens long, docs binary, lengths binary, offsets binary, bits binary"
-_cache: dict[str, tuple] = {}
+_cache: dict[str, _Pieces] = {}
 
 
-def _encode(path: str, texts: list[str | None]) -> list[np.ndarray]:
-    """Ids of whole texts.
+class _Pieces(dict):
+    """Ids of text pieces as bytes, made when first asked for.
 
-    The pre-tokenizer never joins characters across a single space between two others, so
-    texts are cut there and the ids of each piece are kept for its next occurrence.
+    The pre-tokenizer splits letters from other characters and white space from both, but
+    for one space before a word.  So a text can be cut into its blank-separated runs, each
+    with the space before it, and a run of letters with points or commas after it into the
+    two, without a change in the ids.
     """
-    if path not in _cache:
+
+    CUT = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+    MOST = 1_000_000  # some 200 MB
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        _cache[path] = tokenizer, {}
-    tokenizer, known = _cache[path]
-    if len(known) > 400_000:
-        known.clear()
-    pieces = []
-    for text in texts:
-        words = (text or "").split(" ")
-        own = [words[0], *(" " + w for w in words[1:])]
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in words):  # other white space stays with its neighbours
-            own = [own[0]]
-            for before, w in zip(words, words[1:]):
-                if not before or before[-1].isspace() or not w or w[0].isspace():
-                    own[-1] += " " + w
-                else:
-                    own.append(" " + w)
-        pieces.append(own)
-    new = list({p for own in pieces for p in own if p not in known})
-    for i in range(0, len(new), 20_000):
-        part = new[i: i + 20_000]
-        for piece, code in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-            known[piece] = np.array(code.ids, "<u4").tobytes()
-    return [b"".join([known[p] for p in own]) for own in pieces]
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        # Byte-level vocabularies write printable bytes as they are and the others from U+0100 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.letters = {x: 256 + k for k, x in enumerate(sorted(set(range(256)) - set(plain)))}
+
+    def __missing__(self, piece: str) -> bytes:
+        head = piece.rstrip(".,")
+        if head.removeprefix(" ").isalpha():
+            word = head.encode().decode("latin-1").translate(self.letters)
+            ids = np.array([t.id for t in self.model.tokenize(word)], self.dtype).tobytes()
+            if len(head) < len(piece):
+                ids += self[piece[len(head):]]
+        else:
+            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > self.MOST:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.CUT.findall(text or "")))
+
+
+def _pieces(path: str) -> _Pieces:
+    if path not in _cache:
+        _cache[path] = _Pieces(path)
+    return _cache[path]
 
 
 def code_lengths(counts: np.ndarray, limit: int = LIMIT) -> np.ndarray:
@@ -165,27 +178,25 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     Rows that repeat an id are all written.
     """
     def tokenize(batches):
+        pieces = _pieces(tokenizer)
+        end = np.array([end_id], pieces.dtype).tobytes()
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [x + np.uint32(end_id).tobytes() for x in _encode(tokenizer, part["text"].to_pylist())]
-                planes = [np.frombuffer(x, np.uint8).reshape(-1, 4).T for x in ids]
-                top = [0 if not x[3].any() and not x[2].any() else 1 for x in planes]
-                packed = [x.tobytes() if t else x[:2].T.tobytes() for x, t in zip(planes, top, strict=True)]
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "wide": pa.array(top, pa.int32()),
-                                                  "ids": pa.array(packed, pa.binary())})
+                ids = [pieces.encode(x) + end for x in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
 
+    dtype = _pieces(tokenizer).dtype
     ids = save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-               .mapInArrow(tokenize, "doc_id long, wide int, ids binary"), "tokens")
+               .mapInArrow(tokenize, "doc_id long, ids binary"), "tokens")
 
     def count(batches):
         for batch in batches:
-            flat = np.concatenate([unpack_ids(i, w) for i, w in zip(batch["ids"].to_pylist(), batch["wide"].to_pylist(), strict=True)])
-            n = np.bincount(flat)
+            n = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype))
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_pydict({"id": used, "n": n[used]})
 
     # One row per id of the vocabulary comes to the driver.
-    counts = ids.select("ids", "wide").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = ids.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     table[counts["id"].to_numpy()] = counts["n"].to_numpy()
     lengths = code_lengths(table)
@@ -197,8 +208,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     def pack(batches):
         held, size = [], 0
         for batch in batches:
-            for doc, raw, wide in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), batch["wide"].to_pylist(), strict=True):
-                held.append((doc, unpack_ids(raw, wide)))
+            for doc, raw in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+                held.append((doc, np.frombuffer(raw, dtype)))
                 size += len(held[-1][1])
                 if size >= ROW_TOKENS:
                     yield row(held)
@@ -221,13 +232,6 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
      .mapInArrow(pack, _FILE).write.parquet(f"{path}/ids"))
 
 
-def unpack_ids(raw: bytes, wide: int) -> np.ndarray:
-    """Ids stored in two bytes each, or as four byte planes where one needs more."""
-    if wide:
-        return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0].astype(np.int64)
-    return np.frombuffer(raw, "<u2").astype(np.int64)
-
-
 def read_token_files(spark: SparkSession, path: str, summary) -> DataFrame:
     """Decode every document and apply ``summary`` (ids of one document -> number), as doc_id, start, n_tokens, summary."""
     code = spark.read.parquet(f"{path}/codes").toPandas()
