@@ -76,6 +76,21 @@ def known(c: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit("null"))
 
 
+# JSON as the standard has it: double quotes only, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def one_json_value(text: Column | str) -> Column:
+    """Whether the text is one JSON value with nothing after it, which ``from_json`` doesn't check."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def number_text(c: Column | str) -> Column:
+    """The number that a decimal text spells; other text, such as ``41d`` or ``NaN``, is null."""
+    text = F.col(c) if isinstance(c, str) else c
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def strict_bigint(c: Column | str) -> Column:
     """The bigint spelled by an optional minus sign and ASCII digits, else null.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally import schemas as S
-from streamtally.functions.columns import strict_bigint
+from streamtally.functions.columns import STRICT_JSON, number_text, one_json_value, strict_bigint
 from streamtally.functions.markers import drop_marker, fill_marker
 
 _PARSED = "_parsed"
@@ -30,10 +30,10 @@ def encode_enriched(log: DataFrame) -> DataFrame:
 def parse_enriched(messages: DataFrame) -> DataFrame:
     """Add the parsed struct and a ``decodable`` flag to enriched messages."""
     parsed = F.from_json(F.col("value"), S.ENRICHED_VALUE_SCHEMA,
-                         {"columnNameOfCorruptRecord": S.CORRUPT_COLUMN, "mode": "PERMISSIVE"})
+                         {"columnNameOfCorruptRecord": S.CORRUPT_COLUMN, **STRICT_JSON})
     p = F.col(_PARSED)
     return (messages.withColumn(_PARSED, parsed)
-            .withColumn("decodable", p.isNotNull() & p[S.CORRUPT_COLUMN].isNull()))
+            .withColumn("decodable", p.isNotNull() & p[S.CORRUPT_COLUMN].isNull() & one_json_value("value")))
 
 
 def undecodable(parsed: DataFrame) -> DataFrame:
@@ -45,10 +45,10 @@ def undecodable(parsed: DataFrame) -> DataFrame:
 def type_measures(df: DataFrame) -> DataFrame:
     """Byte count and coordinates from text to numbers; unreadable text becomes null.
 
-    A byte count must be an optional minus and digits; coordinates are any number text.
+    A byte count must be an optional minus and digits; coordinates are any decimal number text.
     """
     typed = {"body_bytes_sent": lambda c: strict_bigint(c),
-             "latitude": lambda c: c.try_cast("double"), "longitude": lambda c: c.try_cast("double")}
+             "latitude": number_text, "longitude": number_text}
     return df.select(*[typed[c](F.col(c)).alias(c) if c in typed else F.col(c) for c in df.columns])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.classify import PLAYBACK_CLASSES, SEGMENT_CLASSES
-from streamtally.functions.columns import floor_time, utc_day, utc_hour
+from streamtally.functions.columns import epoch_micros, floor_time, interval_micros, utc_day, utc_hour
 from streamtally.operators.rollups import checked_interval, count_distinct_values, filter_tags, resample, top_k
 from streamtally.sources.metric_store import scan_metric_range
 
@@ -51,9 +51,16 @@ def watch_seconds_series(store: DataFrame, start, end, interval="1 hour",
                          segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Seconds watched per bucket, ``segment_seconds`` per media segment request.
 
-    Every bucket of the range appears; a bucket without segment requests holds null.
+    Every bucket of the range appears whole, also one that runs past ``end``; a bucket
+    without segment requests holds null.
     """
-    rows = filter_tags(scan_metric_range(store, "index", start, end), {"request_class": SEGMENT_CLASSES})
+    width = interval_micros(interval)
+    last = F.timestamp_micros(F.lit(-(-epoch_micros(end) // width) * width))
+    first = F.timestamp_micros(F.lit(epoch_micros(start)))
+    stored = store.where((F.col("window_start") >= first) & (F.col("window_start") < last))
+    if "day" in store.columns:
+        stored = stored.where(F.col("day").between(utc_day(first), utc_day(last)))
+    rows = filter_tags(scan_metric_range(stored, "index"), {"request_class": SEGMENT_CLASSES})
     series = resample(rows, interval, (), ("requests",), bucket_col="bucket", fill="null", start=start, end=end)
     return series.select("bucket", (F.col("requests") * F.lit(segment_seconds)).cast("bigint").alias("watch_seconds"))
 

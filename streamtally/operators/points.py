@@ -29,11 +29,14 @@ POINT_NAMES = {
 }
 
 
+NUMERIC_FIELDS = ("latitude", "longitude")
+
+
 def _escape_tag(c: F.Column) -> F.Column:
     """Backslash before the characters a tag key or value cannot hold bare."""
     for ch in ("\\", ",", "=", " "):
         c = F.replace(c, F.lit(ch), F.lit("\\" + ch))
-    return c
+    return F.replace(c, F.lit("\n"), F.lit("\\n"))  # a line break would end the point
 
 
 def _escape_field(c: F.Column) -> F.Column:
@@ -81,11 +84,12 @@ def _tag_text(metric, names):
 
 
 def _field_text(metric, names):
-    """``<name>="<value>",`` for every key present; field strings may be empty."""
+    """``<name>="<value>",`` for every key present, without quotes for numbers; strings may be empty."""
     parts = []
     for column, name in names.items():
         value = _text(column)
-        parts.append(F.when(value.isNotNull(), F.concat(F.lit(f"{_plain(name)}="), _escape_field(value), F.lit(",")))
+        written = value if column in NUMERIC_FIELDS else _escape_field(value)
+        parts.append(F.when(value.isNotNull(), F.concat(F.lit(f"{_plain(name)}="), written, F.lit(",")))
                      .otherwise(F.lit("")))
     return F.concat(*parts)
 

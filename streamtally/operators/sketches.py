@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamtally.functions.classify import PLAYBACK_CLASSES
 from streamtally.functions.columns import known, utc_day
 from streamtally.operators.rollups import filter_tags
 from streamtally.sources.metric_store import scan_metric_range
 
-# Relative standard deviation of the HyperLogLog++ sketches.  Answers are promised
-# within 5%, five standard deviations away.
-DISTINCT_RSD = 0.01
+# Sketches of 2**14 registers: small groups are counted exactly, large ones with a
+# standard deviation of 0.8%.  A sketch grows with its group.
+REGISTERS_LOG2 = 14
 
 
 def _approx_distinct(c) -> F.Column:
-    return F.approx_count_distinct(c, DISTINCT_RSD).cast("double")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, REGISTERS_LOG2)), F.lit(0)).cast("double")
 
 
 def approx_active_viewers(store: DataFrame, start=None, end=None) -> DataFrame:
@@ -41,78 +40,14 @@ def approx_distinct_ips_per_token(store: DataFrame, start=None, end=None) -> Dat
         _approx_distinct(F.when(known("user_ip"), F.col("user_ip"))).alias("ips"))
 
 
-# Counters kept per task by the heavy-hitter summary.  Each kept count is short by at
-# most (task's requests) / (COUNTERS + 1), so merged counts are short by at most
-# N / (COUNTERS + 1) = 0.002% of all requests.
-HEAVY_HITTER_COUNTERS = 50_000
+def approx_heavy_hitter_ips(store: DataFrame, start=None, end=None, share: float = 0.01) -> DataFrame:
+    """Known client IPs carrying at least ``share`` of all known-IP requests, with their exact ``requests``.
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("user_ip", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("total", T.LongType()),
-])
-
-
-def _frequent_items(counters: int):
-    """Per-task Misra-Gries summary of ``(user_ip, requests)`` batches.
-
-    Keeps at most ``counters`` IPs: when more are held, the (counters+1)-th largest count
-    is subtracted from all and non-positive ones are dropped.  Emits the kept lower-bound
-    counts and, once, the task's total (with a null IP).
-    """
-    import pandas as pd
-
-    def run(batches):
-        held = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            req = pdf["requests"].fillna(0).astype("int64")
-            total += int(req.sum())
-            batch = req.groupby(pdf["user_ip"], sort=False).sum()
-            held = held.add(batch, fill_value=0).astype("int64")
-            if len(held) > 2 * counters:
-                cut = held.nlargest(counters + 1).iloc[-1]
-                held = held[held > cut] - cut
-        if len(held) > counters:
-            cut = held.nlargest(counters + 1).iloc[-1]
-            held = held[held > cut] - cut
-        out = pd.DataFrame({"user_ip": held.index.astype(object), "count": held.values.astype("int64")})
-        out["total"] = pd.Series([None] * len(out), dtype="Int64")
-        yield out
-        yield pd.DataFrame({"user_ip": [None], "count": pd.Series([0], dtype="int64"),
-                            "total": pd.Series([total], dtype="Int64")})
-
-    return run
-
-
-def approx_heavy_hitter_ips(store: DataFrame, start=None, end=None, share: float = 0.01,
-                            counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Known client IPs carrying at least ``share`` of all known-IP requests.
-
-    First pass: every task reduces its rows to a bounded frequent-items summary (at most
-    ``counters`` rows leave a task, however many addresses it saw), and a grouping merges
-    the summaries.  Merged counts are short by at most N / (counters + 1), so every IP
-    at ``share`` has a merged count of at least ``share - 1/(counters+1)`` of N.  At most
-    1 / (share - 1/(counters+1)) IPs can reach that, about a hundred, so the candidates
-    are collected.  Second pass: their requests are counted exactly, and those at
-    ``share`` or more are returned with exact ``requests``.
+    Requests are summed per address, partly before the shuffle, and the total is taken
+    from these sums.  A store without requests has no heavy address.
     """
     rows = filter_tags(scan_metric_range(store, "user_ip", start, end), known_keys=["user_ip"])
-    eps = 1.0 / (counters + 1)
-    if share <= eps:
-        raise ValueError(f"share must exceed 1/(counters+1) = {eps:g}")
-    summary = rows.select("user_ip", "requests").mapInPandas(_frequent_items(counters), _SUMMARY_SCHEMA).persist()
-    try:
-        n = int(summary.where(F.col("user_ip").isNull()).agg(F.sum("total")).first()[0] or 0)
-        merged = summary.where(F.col("user_ip").isNotNull()).groupBy("user_ip").agg(F.sum("count").alias("count"))
-        bound = int(1.0 / (share - eps)) + 1
-        candidates = [r.user_ip for r in merged.where(F.col("count") >= F.lit((share - eps) * n))
-                      .select("user_ip").limit(bound + 1).collect()]
-    finally:
-        summary.unpersist()
-    if len(candidates) > bound:
-        raise AssertionError("frequent-items summary returned more candidates than its bound allows")
-    exact = (rows.where(F.col("user_ip").isin(candidates)).groupBy("user_ip")
-             .agg(F.sum("requests").alias("requests")))
-    return (exact.where(F.col("requests") >= F.lit(share * n))
+    sums = rows.groupBy("user_ip").agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"))
+    total = sums.agg(F.sum("requests")).scalar()
+    return (sums.where((F.col("requests") > 0) & (F.col("requests") >= F.lit(share) * total))
             .select("user_ip", F.col("requests").cast("double").alias("requests")))

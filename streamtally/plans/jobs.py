@@ -26,7 +26,7 @@ from streamtally.operators.quality import (
     arrival_delay_profile as _arrival_delay_profile, dedupe_messages, enrichment_quality_report as _quality,
     merge_new_messages, unknown_country_codes as _unknown_codes,
 )
-from streamtally.sources.metric_store import read_metric_store, write_metrics_batch
+from streamtally.sources.metric_store import read_metric_store, replace_days, write_metrics_batch
 from streamtally.sources.tables import read_output, read_table, read_topic_table, table_path
 from streamtally.sources.workspace import new_run_dir
 from streamtally.streaming.jobs import (
@@ -96,6 +96,21 @@ def run_metric_job(spark: SparkSession, name: str, tables_dir: str, run_dir: str
     return _stored_result(spark, f"{run_dir}/store", job.columns)
 
 
+def start_job(spark: SparkSession, name: str, topic: str, work_dir: str, countries: DataFrame | None = None,
+              fmt: str = "parquet", options: dict | None = None, every: str | None = None):
+    """Start a metric job, or ``enrich_access_log``, that goes on where its last run stopped.
+
+    Store and checkpoint lie in ``<work_dir>/<name>``, so a later start with the same
+    folder resumes from them.  ``every`` (such as ``10 seconds``) runs the job until it is
+    stopped; without it the job ends when the topic is drained.  Enrichment needs ``countries``.
+    """
+    own = f"{work_dir.rstrip('/')}/{name}"
+    how = {"fmt": fmt, "options": options, "trigger": {"processingTime": every} if every else None}
+    if name == "enrich_access_log":
+        return run_enrich_stream(spark, topic, countries, f"{own}/out", f"{own}/checkpoint", **how)
+    return run_metric_stream(spark, topic, f"{own}/store", f"{own}/checkpoint", METRIC_JOBS[name].metrics, **how)
+
+
 def _metric_job(name):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return run_metric_job(spark, name, tables_dir)
@@ -177,12 +192,12 @@ def enriched_undecodable_messages(spark: SparkSession, tables_dir: str) -> DataF
 def rebuild_metric_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Batch backfill of all eleven metrics from the enriched topic into a store.
 
-    Only the (metric, day) partitions present in the input are replaced, so a rerun
-    leaves the store as it was.
+    Every day present in the input is replaced for all metrics, also for those without
+    rows on it, and other days stay.  So a rerun leaves the store as it was.
     """
     store = store or f"{new_run_dir(spark, 'rebuild_metric_store')}/store"
     log, _ = decode_enriched(read_topic_table(spark, tables_dir, "enriched_messages"))
-    write_metrics_batch(compute_metrics(log, METRICS), store)
+    replace_days(compute_metrics(log, METRICS), store, [m.name for m in METRICS])
     return read_metric_store(spark, store).select(*S.METRIC_COLUMNS)
 
 

@@ -95,5 +95,5 @@ OUTCOME_SCHEMA = T.StructType(
 
 # The metric store as written: rows plus the day (and, for streams, batch) partitions.
 STORED_METRIC_SCHEMA = T.StructType(
-    list(METRIC_SCHEMA.fields) + [T.StructField("day", T.DateType()), T.StructField("batch", T.IntegerType())]
+    list(METRIC_SCHEMA.fields) + [T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())]
 )

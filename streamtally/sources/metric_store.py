@@ -1,8 +1,8 @@
 """The metric store: Parquet rows of 10-second metrics, partitioned by metric and day.
 
 Layout ``<store>/metric=<name>/day=<yyyy-mm-dd>/``.  Streaming jobs add one more level,
-``batch=<id>``, so that a micro-batch replayed after a restart replaces its own files
-instead of adding them twice.  Readers sum rows per key; they never assume one row
+``batch=<run>-<id>``, so that a micro-batch replayed after a restart replaces its own files
+instead of adding them twice, and jobs with other checkpoints never replace them.  Readers sum rows per key; they never assume one row
 per metric, window and key.
 """
 
@@ -29,7 +29,7 @@ def _store_frame(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_metrics_batch(metrics: DataFrame, store: str, batch_id: int | None = None) -> None:
+def write_metrics_batch(metrics: DataFrame, store: str, batch_id: str | None = None) -> None:
     """Write metric rows into the store, replacing only the partitions they touch.
 
     Without ``batch_id`` the partitions are ``(metric, day)``: a backfill replaces the
@@ -39,7 +39,7 @@ def write_metrics_batch(metrics: DataFrame, store: str, batch_id: int | None = N
     out = _store_frame(metrics).withColumn("day", utc_day("window_start"))
     parts = list(PARTITION_COLUMNS)
     if batch_id is not None:
-        out = out.withColumn("batch", F.lit(int(batch_id)))
+        out = out.withColumn("batch", F.lit(batch_id))
         parts.append("batch")
     # Route each (metric, day) to few tasks so it gets few, well-sized files; adaptive
     # execution splits a partition that is too large and merges small ones.
@@ -51,10 +51,23 @@ def write_metrics_batch(metrics: DataFrame, store: str, batch_id: int | None = N
         .partitionBy(*parts).parquet(store))
 
 
+def replace_days(metrics: DataFrame, store: str, names) -> None:
+    """Write rows of the metrics ``names`` and replace every day they touch for all of them.
+
+    A metric without rows on such a day gets one row without a window, which replaces
+    the old partition and which readers skip.
+    """
+    days = metrics.select(F.date_trunc("day", "window_start").alias("at")).distinct()
+    empty = days.select(F.explode(F.array(*map(F.lit, names))).alias("metric"), utc_day("at").alias("day"))
+    rows = _store_frame(metrics).withColumn("day", utc_day("window_start"))
+    out = rows.unionByName(empty, allowMissingColumns=True)
+    (out.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "window_start")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(store))
+
 
 def read_metric_store(spark: SparkSession, store: str) -> DataFrame:
     """All rows of a store, with its ``day`` partition column and without ``batch``."""
-    return read_output(spark, store, S.STORED_METRIC_SCHEMA).drop("batch")
+    return read_output(spark, store, S.STORED_METRIC_SCHEMA).drop("batch").where("window_start IS NOT NULL")
 
 
 def scan_metric_range(store: DataFrame, metric: str, start=None, end=None) -> DataFrame:

@@ -11,6 +11,7 @@ state is kept between batches, so the state never grows with the key space.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +136,7 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
     if max_files_per_trigger and fmt != "kafka":
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     messages = read_enriched(spark, source, fmt, stream=True, options=opts)
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]  # the same after a restart
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # Parse once per batch; the metrics and the quarantine both read the result.
@@ -145,7 +147,7 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
             log = decoded(parsed, columns)
             if clock == "processing":
                 log = log.withColumn("ts", F.current_timestamp())
-            write_metrics_batch(compute_metrics(log, chosen, width), store, batch_id)
+            write_metrics_batch(compute_metrics(log, chosen, width), store, f"{run}-{batch_id}")
             if quarantine:
                 _write_batch(undecodable(parsed), quarantine, batch_id)
         finally:

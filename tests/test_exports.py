@@ -36,7 +36,7 @@ def test_published_messages_decode_to_the_enriched_records(spark, data_root):
 
 
 _LINE = re.compile(r"^(?P<m>[^, ]+)(?P<tags>(?:,(?:[^,= \\]|\\.)+=(?:[^,= \\]|\\.)+)*) "
-                   r"(?P<fields>(?:(?:[^,= \\]|\\.)+=\"(?:[^\"\\]|\\.)*\",)*)count=(?P<count>-?\d+)i (?P<t>-?\d+)$")
+                   r"(?P<fields>(?:(?:[^,= \\]|\\.)+=(?:\"(?:[^\"\\]|\\.)*\"|[-0-9.E]+),)*)count=(?P<count>-?\d+)i (?P<t>-?\d+)$")
 
 
 def _unescape(text):
@@ -45,7 +45,8 @@ def _unescape(text):
 
 def _pairs(text, quoted):
     pattern = r'((?:[^,= \\]|\\.)+)="((?:[^"\\]|\\.)*)",' if quoted else r",((?:[^,= \\]|\\.)+)=((?:[^,= \\]|\\.)+)"
-    return {_unescape(k): _unescape(v) for k, v in re.findall(pattern, text)}
+    found = {_unescape(k): _unescape(v) for k, v in re.findall(pattern, text)}
+    return found | ({k: float(v) for k, v in re.findall(r'(latitude|longitude)=([-0-9.E]+),', text)} if quoted else {})
 
 
 def test_points_parse_back_to_the_stored_rows(spark, data_root):
@@ -61,7 +62,7 @@ def test_points_parse_back_to_the_stored_rows(spark, data_root):
     want = collections.Counter()
     for r in store.collect():
         names = POINT_NAMES[r.metric]
-        fields = {name: str(r[col]) if not isinstance(r[col], str) else r[col]
+        fields = {name: r[col]
                   for col, name in names.items() if r[col] is not None}
         measure = r.bytes_sent if r.metric == "ip_byte" else r.requests
         ts = r.window_start.replace(tzinfo=dt.timezone.utc)

@@ -50,31 +50,17 @@ def test_heavy_hitters_bounds(spark, data_root):
             assert ip not in got
     for ip, est in got.items():
         assert abs(est - sums[ip]) <= 0.01 * sums[ip]
-    # With few counters the candidates still include every heavy address.
-    small = {r.user_ip: r.requests for r in K.approx_heavy_hitter_ips(store, counters=200).collect()}
-    assert small == {ip: float(n) for ip, n in sums.items() if n >= 0.01 * total}
-
-
-def test_frequent_items_summary_error_bound(spark):
-    """With few counters the merged counts are short by at most N / (counters + 1)."""
-    rnd = random.Random(7)
-    # Made-up traffic: a few heavy addresses over a long tail.
-    rows = [(f"ip{min(int(rnd.paretovariate(1.1)), 400)}", rnd.randint(1, 5)) for _ in range(20000)]
-    df = spark.createDataFrame([("user_ip", ip, n) for ip, n in rows], "metric string, user_ip string, requests long")
-    df = df.repartition(4)
-    exact = {}
-    for ip, n in rows:
-        exact[ip] = exact.get(ip, 0) + n
-    total = sum(exact.values())
-    counters = 20
-    summary = df.select("user_ip", "requests").mapInPandas(K._frequent_items(counters), K._SUMMARY_SCHEMA)
-    merged = {r.user_ip: r.c for r in summary.where("user_ip IS NOT NULL").groupBy("user_ip")
-              .agg(F.sum("count").alias("c")).collect()}
-    totals = summary.where("user_ip IS NULL").agg(F.sum("total")).first()[0]
-    assert totals == total
-    for ip, c in exact.items():
-        lower = merged.get(ip, 0)
-        assert c - total / (counters + 1) <= lower <= c
+
+
+def test_heavy_hitters_of_a_store_without_requests(spark):
+    df = spark.createDataFrame([("user_ip", f"ip{i}", 0) for i in range(300)], "metric string, user_ip string, requests long")
+    assert K.approx_heavy_hitter_ips(df).collect() == []
+
+
+def test_small_groups_are_within_five_percent(spark):
+    df = spark.range(1_500_000).selectExpr("id % 100000 AS g", "CAST(id AS STRING) AS v")
+    off = df.groupBy("g").agg(K._approx_distinct("v").alias("n")).where("abs(n - 15) > 0.75")
+    assert off.count() == 0
 
 
 def test_daily_viewers_per_movie(spark, data_root):
