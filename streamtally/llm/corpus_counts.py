@@ -26,13 +26,13 @@ _ASKED = "part int, block int, keys binary, counts binary, owners binary"
 _TOLD = "part int, block int, totals binary, owners binary"
 
 
-def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as their steps, byte plane by byte plane: the high planes are zeros and compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """The numbers byte plane by byte plane: the high planes are mostly zeros and compress away."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def unpack(raw: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0], dtype=np.uint64)
+def unpack(raw: bytes, dtype: str) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype)[:, 0]
 
 
 # features: texts -> (sorted distinct uint64 keys, their counts, the smallest owner id or None)
@@ -64,13 +64,13 @@ def with_corpus_counts(docs: DataFrame, features: Features, use: Use, schema: st
         return pa.table({
             "part": pa.array([int(part[a]) for a, _ in spans], pa.int32()),
             "block": pa.array([texts["block"][0].as_py()] * len(spans), pa.int32()),
-            "keys": pa.array([pack(keys[a:b]) for a, b in spans], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
-            "owners": pa.array([None if owners is None else owners[a:b].tobytes() for a, b in spans], pa.binary()),
+            "keys": pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary()),
+            "owners": pa.array([None if owners is None else pack(owners[a:b]) for a, b in spans], pa.binary()),
         })
 
     def add_up(asked: pa.Table) -> pa.Table:
-        lists = [unpack(x) for x in asked["keys"].to_pylist()]
+        lists = [np.cumsum(unpack(x, "<u8"), dtype=np.uint64) for x in asked["keys"].to_pylist()]
         cuts = np.cumsum([0, *map(len, lists)])
         keys = np.concatenate(lists)
         order = np.argsort(keys, kind="stable")
@@ -81,12 +81,12 @@ def with_corpus_counts(docs: DataFrame, features: Features, use: Use, schema: st
             raw = asked[column].to_pylist()
             if raw[0] is None:
                 return raw
-            values = np.frombuffer(b"".join(raw), dtype).astype(np.int64)[order]
+            values = np.concatenate([unpack(x, dtype) for x in raw]).astype(np.int64)[order]
             out = np.empty(len(keys), np.int64)
             out[order] = np.repeat(combine.reduceat(values, heads), lengths)
             if dtype == "<u4":
                 out = np.minimum(out, 2**32 - 1)
-            return [out[a:b].astype(dtype).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            return [pack(out[a:b].astype(dtype)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
         return pa.table({"part": asked["part"], "block": asked["block"],
                          "totals": pa.array(back("counts", "<u4", np.add), pa.binary()),
@@ -95,9 +95,9 @@ def with_corpus_counts(docs: DataFrame, features: Features, use: Use, schema: st
     def finish(texts: pa.Table, told: pa.Table) -> pa.Table:
         keys, _, owners = features(texts)
         told = told.sort_by("part")
-        totals = np.frombuffer(b"".join(told["totals"].to_pylist()), "<u4").astype(np.int64)
+        totals = np.concatenate([np.zeros(0, "<u4"), *(unpack(x, "<u4") for x in told["totals"].to_pylist())]).astype(np.int64)
         if owners is not None:
-            owners = np.frombuffer(b"".join(told["owners"].to_pylist()), "<i8")
+            owners = np.concatenate([np.zeros(0, "<i8"), *(unpack(x, "<i8") for x in told["owners"].to_pylist())])
         return use(texts, keys, totals, owners)
 
     totals = (dealt.groupBy("block").applyInArrow(ask, _ASKED)

@@ -58,7 +58,7 @@ def token_evidence(docs: DataFrame) -> DataFrame:
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"],
                          "counts": lists(tokens), "pairs": lists(pairs)})
 
-    return with_corpus_counts(docs, features, use, _EVIDENCE, count_blocks(docs, block_bytes=4 << 20))
+    return with_corpus_counts(docs, features, use, _EVIDENCE, count_blocks(docs))
 
 
 def _rows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
