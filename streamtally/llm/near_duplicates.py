@@ -14,13 +14,15 @@ The join loses no link and makes no list of all pairs:
 3. Equal sets are one class, compared once.
 4. Within a prefix token's documents, each is first compared with one pivot, the one with
    fewest unshared shingles.  Only documents left outside the pivot's component are then
-   compared with the rest, where sizes allow a link at all.  So a group of copies costs
-   a number of comparisons in proportion to its size.
+   compared with the rest, where sizes and parity sketches of the sets allow a link at
+   all.  So a group of copies costs a number of set comparisons in proportion to its size.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ from streamtally.llm.corpus_counts import count_blocks, with_corpus_counts
 from streamtally.llm.wordhash import mix, shingle_sets
 
 _SETS = ("doc_id long, n_shingles long, digest binary, shared array<long>, "
-         "prefix array<long>, prefix_tied array<long>, prefix_hashed array<long>")
+         "prefix array<long>, prefix_tied array<long>, prefix_hashed array<long>, parity array<long>")
+PARITY_BITS = 1024
 
 
 def _needed(n: int, threshold: int) -> int:
@@ -40,6 +43,16 @@ def _needed(n: int, threshold: int) -> int:
     return -(-n * threshold // 100)
 
 
+def _parity(own: np.ndarray) -> np.ndarray:
+    """Per bin of hashes, whether an odd number of shingles falls there.
+
+    Each bin in which two sets differ holds a shingle of only one of them, so the number
+    of such bins is at most the size of their difference.
+    """
+    odd = np.bincount((own & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_table(docs: DataFrame, words: int, threshold: int) -> DataFrame:
     """Per document its set size and, if it can have links, its shared shingles and prefixes."""
 
@@ -54,7 +67,7 @@ def shingle_table(docs: DataFrame, words: int, threshold: int) -> DataFrame:
             df = totals[np.searchsorted(keys, own)]
             shared, n = own[df > 1], len(own)
             if not n or len(shared) < _needed(n, threshold):
-                rows.append((doc_id, n, None, None, None, None, None))
+                rows.append((doc_id, n, *[None] * 6))
                 continue
             df, size = df[df > 1], n - _needed(n, threshold) + 1
             rare = size - (n - len(shared))  # unshared shingles come first in the orders by frequency
@@ -62,9 +75,9 @@ def shingle_table(docs: DataFrame, words: int, threshold: int) -> DataFrame:
             rows.append((doc_id, n, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), *(
                 x.view(np.int64) for x in (shared, shared[np.lexsort((shared, df))[:rare]],
                                            shared[np.lexsort((mix(shared), df))[:rare]],
-                                           by_hash[np.isin(by_hash, shared)]))))
+                                           by_hash[np.isin(by_hash, shared)], _parity(own)))))
         longs, columns = pa.list_(pa.int64()), list(zip(*rows, strict=True))
-        kinds = (pa.int64(), pa.int64(), pa.binary(), longs, longs, longs, longs)
+        kinds = (pa.int64(), pa.int64(), pa.binary(), *[longs] * 5)
         names = [x.split()[0] for x in _SETS.split(", ")]
         return pa.table({k: pa.array(v, kind) for k, v, kind in zip(names, columns, kinds, strict=True)})
 
@@ -102,7 +115,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: int =
               .agg(F.min(F.struct((F.col("n_shingles") - F.col("useful")).alias("unshared"), "doc_id")).alias("first"),
                    F.min("n_shingles").alias("shortest"), F.count("*").alias("holders"))
               .filter("holders > 1").select("token", F.col("first.doc_id").alias("pivot"), "shortest"))
-    held = save(held.join(tokens, "token"), "near-duplicates")
+    held = held.join(tokens, "token")
     pairs = held.filter("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = save(_verified(pairs, sets, threshold), "near-duplicates")
     found = connected_components(links)
@@ -115,9 +128,13 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: int =
     most = lambda n, m, useful: 100 * useful >= threshold * (n + m - useful)  # the best case for a link
     outside = (held.filter("label != pivot_label")
                .filter(most(F.col("n_shingles"), F.greatest("shortest", "useful"), F.col("useful"))))
-    side = lambda df, x: df.select("token", *(F.col(k).alias(f"{k}_{x}") for k in ("doc_id", "label", "n_shingles", "useful")))
-    rest = (side(outside, "a").join(side(held.filter("doc_id != pivot"), "b"), "token")
-            .filter("label_a != label_b")
+    others = held.filter("doc_id != pivot").join(outside.select("token").distinct(), "token", "left_semi")
+    side = lambda df, x: df.join(sets.select("doc_id", "parity"), "doc_id").select("token", *(F.col(k).alias(f"{k}_{x}") for k in ("doc_id", "label", "n_shingles", "useful", "parity")))
+    # Of n + m shingles, linked sets differ in (100 - t) / (100 + t) at most.
+    differing = reduce(add, (F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_BITS // 64)))
+    close = (100 + threshold) * differing <= (100 - threshold) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    rest = (side(outside, "a").join(side(others, "b"), "token")
+            .filter("label_a != label_b").filter(close)
             .filter(most(F.col("n_shingles_a"), F.col("n_shingles_b"), F.least("useful_a", "useful_b")))
             .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct())
     more = save(_verified(rest, sets, threshold), "near-duplicates")
@@ -126,5 +143,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: int =
 
     named = (classes.join(found.withColumnRenamed("node", "rep"), "rep", "left")
              .select("digest", F.coalesce("component", "rep").alias("component_id")))
-    return (table.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    # Documents without possible links have no digest to join on.
+    alone = table.filter("digest IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return alone.union(table.filter("digest IS NOT NULL").select("doc_id", "n_shingles", "digest").join(named, "digest")
+                       .select("doc_id", "n_shingles", "component_id"))
