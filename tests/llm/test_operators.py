@@ -141,7 +141,12 @@ def test_repeated_passages_resist_insertions(docs):
     found = {r.doc_id: r for r in repeated_passages(docs(texts)).collect()}
     assert set(found) == {30, 31} and found[30].keeps and not found[31].keeps and found[31].first_doc_id == 30
     start, end = map(int, found[31].spans.split(":"))
-    assert texts[31][start:end] in shared
+    assert texts[31][start:end] in "new " + shared
+
+
+def test_no_passage_of_fifty_words_is_missed(docs):
+    texts = {i: text(80, i) + "\n" + text(50, 1000 + i // 2).replace(" ", " \n" if i % 2 else " ") + " " + text(i % 9, i) for i in range(200)}
+    assert {r.doc_id for r in repeated_passages(docs(texts)).collect()} == set(texts)
 
 
 def test_language_model_counts_and_predicts(docs, spark):
