@@ -52,8 +52,8 @@ def type_measures(df: DataFrame) -> DataFrame:
     return df.select(*[typed[c](F.col(c)).alias(c) if c in typed else F.col(c) for c in df.columns])
 
 
-def decoded(parsed: DataFrame, columns: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decodable messages as typed request records; markers become nulls.
+def typed_requests(parsed: DataFrame, columns: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed messages as typed request records; markers become nulls, and so does all of an undecodable message.
 
     ``columns`` limits the output to the fields a job needs; ``keep`` carries message
     columns such as ``topic_partition`` and ``msg_offset`` through.
@@ -66,8 +66,12 @@ def decoded(parsed: DataFrame, columns: tuple[str, ...] | None = None, keep: tup
         else:
             out[field] = drop_marker(p[field], field)
     wanted = columns or S.ENRICHED_COLUMNS
-    texts = parsed.where(F.col("decodable")).select(*keep, *[out[c].alias(c) for c in wanted])
-    return type_measures(texts)
+    return type_measures(parsed.select(*keep, *[out[c].alias(c) for c in wanted]))
+
+
+def decoded(parsed: DataFrame, columns: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The decodable messages alone, as :func:`typed_requests` gives them."""
+    return typed_requests(parsed.where(F.col("decodable")), columns, keep)
 
 
 def decode_enriched(messages: DataFrame, columns: tuple[str, ...] | None = None,

@@ -114,10 +114,9 @@ def _fan_out(log: DataFrame, chosen: tuple[Metric, ...], keep=()) -> DataFrame:
         if m.located_only:
             entry = F.when(F.col("latitude").isNotNull(), entry)
         entries.append(entry)
-    array = F.array(*entries)
-    if any(m.located_only for m in chosen):
-        array = F.filter(array, lambda e: e.isNotNull())
-    return log.select(*keep, F.inline(array))
+    # A null entry becomes a row of nulls; dropping it afterwards keeps the fan-out in generated code.
+    rows = log.select(*keep, F.inline(F.array(*entries)))
+    return rows.where(F.col("metric").isNotNull()) if any(m.located_only for m in chosen) else rows
 
 
 def _unpack(sums: DataFrame, chosen: tuple[Metric, ...]) -> DataFrame:

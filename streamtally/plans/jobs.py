@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from streamtally.operators.quality import (
     arrival_delay_profile as _arrival_delay_profile, dedupe_messages, enrichment_quality_report as _quality,
     merge_new_messages, unknown_country_codes as _unknown_codes,
 )
-from streamtally.sources.metric_store import read_metric_store, replace_days, write_metrics_batch
+from streamtally.sources.metric_store import read_metric_store, replace_days
 from streamtally.sources.tables import read_output, read_table, read_topic_table, table_path
 from streamtally.sources.workspace import new_run_dir
 from streamtally.streaming.jobs import (
@@ -144,9 +144,9 @@ def run_enrichment(spark: SparkSession, tables_dir: str, run_dir: str | None = N
     return f"{run_dir}/out"
 
 
-_DECODED_SCHEMA = T.StructType(list(S.ENRICHED_SCHEMA.fields) + [T.StructField("day", T.DateType()),
-                                                                  T.StructField("batch", T.IntegerType())])
-_QUARANTINE_SCHEMA = T.StructType(list(S.ENRICHED_MESSAGES_SCHEMA.fields) + [T.StructField("batch", T.IntegerType())])
+_DECODED_SCHEMA = T.StructType(
+    [f for f in S.ENRICHED_MESSAGES_SCHEMA.fields if f.name != "ts"] + list(S.ENRICHED_SCHEMA.fields)
+    + [T.StructField("decodable", T.BooleanType()), T.StructField("day", T.DateType()), T.StructField("batch", T.IntegerType())])
 _MESSAGES_SCHEMA = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("value", T.StringType()),
                                  T.StructField("batch", T.IntegerType())])
 
@@ -179,13 +179,13 @@ def run_decoding(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
 def load_enriched_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request table decoded from the enriched topic by the streaming decoder."""
     out = run_decoding(spark, tables_dir)
-    return read_output(spark, f"{out}/log", _DECODED_SCHEMA).select(*S.ENRICHED_COLUMNS)
+    return read_output(spark, f"{out}/records", _DECODED_SCHEMA).where("decodable").select(*S.ENRICHED_COLUMNS)
 
 
 def enriched_undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched-topic messages that are not one valid JSON object."""
     out = run_decoding(spark, tables_dir)
-    return read_output(spark, f"{out}/quarantine", _QUARANTINE_SCHEMA).select(
+    return read_output(spark, f"{out}/records", _DECODED_SCHEMA).where("NOT decodable").select(
         "msg_offset", "topic_partition", "ts", "value")
 
 
@@ -216,7 +216,7 @@ def raw_backfill(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
         .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "day").parquet(f"{run_dir}/enriched"))
     stored_log = read_output(spark, f"{run_dir}/enriched", S.OUTCOME_SCHEMA).where(
         F.col("outcome") == F.lit("accepted")).select(*S.ENRICHED_COLUMNS)
-    write_metrics_batch(compute_metrics(stored_log, METRICS), f"{run_dir}/store")
+    replace_days(compute_metrics(stored_log, METRICS), f"{run_dir}/store")
     return run_dir
 
 
@@ -259,12 +259,24 @@ OFFSET_BLOCK = 1 << 20
 _DEDUPED_SCHEMA = T.StructType(list(S.RAW_MESSAGES_SCHEMA.fields) + [T.StructField("offset_block", T.LongType())])
 
 
+def _touched_blocks(incoming: DataFrame) -> Column:
+    """A filter on the folders between each topic partition's lowest and highest new block."""
+    spans = incoming.groupBy("topic_partition").agg(F.min("offset_block").alias("low"), F.max("offset_block").alias("high"))
+    touched = F.lit(False)
+    for r in spans.collect():  # one row per topic partition
+        within = F.col("offset_block").isNull()
+        if r["low"] is not None:
+            within = within | F.col("offset_block").between(r["low"], r["high"])
+        touched = touched | (F.col("topic_partition").eqNullSafe(F.lit(r["topic_partition"])) & within)
+    return touched
+
+
 def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     """Merge raw messages into a table deduplicated by (topic_partition, msg_offset).
 
     The table is partitioned by topic partition and offset block.  A merge appends only
-    positions not yet present, so merging the same rows again adds nothing; the join
-    includes the partition columns, so Spark can prune the blocks the new rows miss.
+    positions not yet present, so merging the same rows again adds nothing.  It reads only
+    the blocks between the lowest and highest new offset of each topic partition.
     """
     block = F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("offset_block")
     keys = ("topic_partition", "offset_block", "msg_offset")
@@ -275,7 +287,7 @@ def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> Non
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     else:
-        fresh = merge_new_messages(existing, fresh, keys)
+        fresh = merge_new_messages(existing.where(_touched_blocks(incoming.select("topic_partition", block))), fresh, keys)
     (fresh.hint("rebalance", "topic_partition", "offset_block").write.mode("append")
           .partitionBy("topic_partition", "offset_block").parquet(table))
 

@@ -17,7 +17,7 @@ from streamtally.operators.metrics import consolidate
 from streamtally.operators.points import to_points
 from streamtally.operators.rollups import filter_tags, resample
 from streamtally.functions.classify import PLAYBACK_CLASSES
-from streamtally.sources.metric_store import read_metric_store, scan_metric_range, write_metrics_batch
+from streamtally.sources.metric_store import read_metric_store, replace_days, scan_metric_range
 from streamtally.sources.tables import read_table
 from streamtally.sources.workspace import new_run_dir
 
@@ -248,5 +248,5 @@ def metric_points_export(spark, tables_dir):
 def compact_metric_store(spark, tables_dir, out: str | None = None):
     """Merge stored rows to one per metric, window and key, written as a new partitioned store."""
     out = out or new_run_dir(spark, "compact_metric_store")
-    write_metrics_batch(consolidate(metric_rows(spark, tables_dir)), out)
+    replace_days(consolidate(metric_rows(spark, tables_dir)), out)
     return read_metric_store(spark, out).select(*S.METRIC_COLUMNS)

@@ -1,9 +1,11 @@
 """The metric store: Parquet rows of 10-second metrics, partitioned by metric and day.
 
-Layout ``<store>/metric=<name>/day=<yyyy-mm-dd>/``.  Streaming jobs add one more level,
-``batch=<run>-<id>``, so that a micro-batch replayed after a restart replaces its own files
-instead of adding them twice, and jobs with other checkpoints never replace them.  Readers sum rows per key; they never assume one row
-per metric, window and key.
+Layout ``<store>/metric=<name>/day=<yyyy-mm-dd>/batch=<id>/`` for every writer.  A streaming
+job names its batches ``<run>-<id>``, so a micro-batch replayed after a restart replaces its
+own files instead of adding them twice, and jobs with other checkpoints never replace them.
+Backfills and compaction put a day's rows into the batch ``whole-day`` and empty the day's
+other batches in the same write.  So streams, backfills and compaction share one store.
+Readers sum rows per key; they never assume one row per metric, window and key.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from streamtally import schemas as S
 from streamtally.functions.columns import to_timestamp_utc, utc_day
 from streamtally.sources.tables import read_output
 
-PARTITION_COLUMNS = ("metric", "day")
+PARTITION_COLUMNS = ("metric", "day", "batch")
+WHOLE_DAY = "whole-day"
 
 
 def _store_frame(df: DataFrame) -> DataFrame:
@@ -29,40 +32,37 @@ def _store_frame(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_metrics_batch(metrics: DataFrame, store: str, batch_id: str | None = None) -> None:
-    """Write metric rows into the store, replacing only the partitions they touch.
-
-    Without ``batch_id`` the partitions are ``(metric, day)``: a backfill replaces the
-    days it covers and a rerun leaves the store as it was.  With ``batch_id`` the rows
-    go under ``batch=<id>``, which a replay of the same micro-batch overwrites.
-    """
-    out = _store_frame(metrics).withColumn("day", utc_day("window_start"))
-    parts = list(PARTITION_COLUMNS)
-    if batch_id is not None:
-        out = out.withColumn("batch", F.lit(batch_id))
-        parts.append("batch")
+def _write(rows: DataFrame, store: str) -> None:
+    """Replace the partitions that ``rows`` (with day and batch) touch, in one commit."""
     # Route each (metric, day) to few tasks so it gets few, well-sized files; adaptive
-    # execution splits a partition that is too large and merges small ones.
-    out = out.hint("rebalance", *PARTITION_COLUMNS)
-    # Rows sorted by time within each file give row groups tight time bounds, so range
-    # scans skip the groups outside the range.
-    out = out.sortWithinPartitions(*parts, "window_start")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts).parquet(store))
+    # execution splits a partition that is too large and merges small ones.  Rows sorted
+    # by time give row groups tight time bounds, so range scans skip those outside.
+    (rows.hint("rebalance", "metric", "day").sortWithinPartitions(*PARTITION_COLUMNS, "window_start")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS).parquet(store))
+
+
+def write_metrics_batch(metrics: DataFrame, store: str, batch_id: str) -> None:
+    """Add metric rows as one batch; writing the same batch again replaces it."""
+    _write(_store_frame(metrics).withColumn("day", utc_day("window_start")).withColumn("batch", F.lit(batch_id)), store)
 
 
-def replace_days(metrics: DataFrame, store: str, names) -> None:
-    """Write rows of the metrics ``names`` and replace every day they touch for all of them.
+def replace_days(metrics: DataFrame, store: str, names=None, days: DataFrame | None = None) -> None:
+    """Write metric rows and replace every day they touch, for the metrics ``names`` (default: all).
 
-    A metric without rows on such a day gets one row without a window, which replaces
-    the old partition and which readers skip.
+    All stored batches of those days, also of metrics without new rows, get one row without
+    a window, which readers skip.  ``days`` (one column ``day``) may name the days instead.
+    A stream may write to the store before and after, but not while its days are replaced.
     """
-    days = metrics.select(F.date_trunc("day", "window_start").alias("at")).distinct()
-    empty = days.select(F.explode(F.array(*map(F.lit, names))).alias("metric"), utc_day("at").alias("day"))
-    rows = _store_frame(metrics).withColumn("day", utc_day("window_start"))
-    out = rows.unionByName(empty, allowMissingColumns=True)
-    (out.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "window_start")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(store))
+    rows = _store_frame(metrics).withColumn("day", utc_day("window_start")).withColumn("batch", F.lit(WHOLE_DAY))
+    old = read_output(metrics.sparkSession, store, S.STORED_METRIC_SCHEMA).where("window_start IS NOT NULL")
+    if names is not None:
+        old = old.where(F.col("metric").isin(list(names)))
+    if not old.isEmpty():
+        days = rows.select("day") if days is None else days
+        emptied = old.select(*PARTITION_COLUMNS).distinct().join(days.distinct(), "day", "left_semi")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    _write(rows, store)
 
 
 def read_metric_store(spark: SparkSession, store: str) -> DataFrame:
@@ -90,18 +90,18 @@ def scan_metric_range(store: DataFrame, metric: str, start=None, end=None) -> Da
     return df
 
 
-def compact_store(spark: SparkSession, store: str, out: str, days=None) -> None:
-    """Write ``store`` (or only its ``days``) to ``out`` with one row per metric, window and key.
+def compact_store(spark: SparkSession, store: str, out: str | None = None, days=None) -> None:
+    """Bring ``store`` (or only its ``days``) to one row per metric, window and key.
 
-    Partitions of ``out`` are replaced whole, so compacting again changes nothing.  With
-    ``days`` only those day folders are read, and only they are replaced.
+    The days are replaced in place, or written to another store ``out``.  Compacting
+    again changes nothing.
     """
     from streamtally.operators.metrics import consolidate
 
     rows = read_metric_store(spark, store)
     if days is not None:
         rows = rows.where(F.col("day").isin([str(d) for d in days]))
-    write_metrics_batch(consolidate(rows.drop("day")), out)
+    replace_days(consolidate(rows.drop("day")), out or store, days=rows.select("day"))
 
 
 def read_metric(spark: SparkSession, store: str, metric: str, start=None, end=None) -> DataFrame:

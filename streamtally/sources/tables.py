@@ -52,15 +52,15 @@ def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFra
     return spread(read_table(spark, tables_dir, name))
 
 
-def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
     """A folder of Parquet output read with a fixed schema; a folder never written is empty.
 
     A job writes a partition only when it has rows, so a run without rejected messages
     leaves no quarantine folder.  Partition columns named in ``schema`` are filled from
-    the folder names.
+    the folder names; ``base`` is the table's folder where ``path`` is one partition of it.
     """
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise

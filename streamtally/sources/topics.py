@@ -2,7 +2,8 @@
 
 A topic is either Kafka (``format="kafka"``, options passed through) or a folder of
 Parquet files with the columns of a topic dump.  Kafka's broker timestamp becomes
-``ingest_ts``; the message text becomes ``value``.  The Kafka connector is not part
+``ingest_ts``; the message text becomes ``value``.  The request time travels in a message
+header; a message without that header takes the broker's time.  The Kafka connector is not part
 of every Spark build, so that path is only exercised where it is installed.
 """
 
@@ -28,6 +29,22 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+REQUEST_TIME = "request_time"
+
+
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages ``(ts, value)`` as Kafka's writer takes them, with the request time as a header."""
+    micros = F.unix_micros("ts").cast("string").cast("binary")
+    header = F.struct(F.lit(REQUEST_TIME).alias("key"), micros.alias("value"))
+    return messages.select("value", F.array(header).alias("headers"))
+
+
+def request_time(headers: str = "headers"):
+    """The request time in a Kafka message's headers; null without a readable one."""
+    own = F.get(F.filter(headers, lambda h: h["key"] == F.lit(REQUEST_TIME)), F.lit(0))
+    return F.timestamp_micros(own["value"].cast("string").try_cast("bigint"))
+
+
 def _read(spark: SparkSession, path_or_topic: str, fmt: str, schema, stream: bool,
           options: dict | None) -> DataFrame:
     options = dict(options or {})
@@ -37,12 +54,14 @@ def _read(spark: SparkSession, path_or_topic: str, fmt: str, schema, stream: boo
             options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         except Exception:  # sessions without a SparkContext leave the split to the source
             pass
+        options["includeHeaders"] = "true"
         reader = spark.readStream if stream else spark.read
         raw = reader.format("kafka").option("subscribe", path_or_topic).options(**options).load()
         return raw.select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").alias("topic_partition"),
             F.col("timestamp").alias("ingest_ts"),
+            F.coalesce(request_time(), F.col("timestamp")).alias("ts"),
             F.col("value").cast("string").alias("value"),
         )
     if stream:
@@ -53,35 +72,11 @@ def _read(spark: SparkSession, path_or_topic: str, fmt: str, schema, stream: boo
 
 def read_raw(spark: SparkSession, path_or_topic: str, fmt: str = "parquet", stream: bool = False,
              options: dict | None = None) -> DataFrame:
-    """Raw request messages: ``msg_offset, topic_partition, ingest_ts, ts, value``.
-
-    From Kafka the request time is not a message column; ``ts`` then comes from the
-    broker time and can be replaced from the message by the caller.
-    """
-    df = _read(spark, path_or_topic, fmt, S.RAW_MESSAGES_SCHEMA, stream, options)
-    if "ts" not in df.columns:
-        df = df.withColumn("ts", F.col("ingest_ts"))
-    return df
+    """Raw request messages: ``msg_offset, topic_partition, ingest_ts, ts, value``."""
+    return _read(spark, path_or_topic, fmt, S.RAW_MESSAGES_SCHEMA, stream, options)
 
 
 def read_enriched(spark: SparkSession, path_or_topic: str, fmt: str = "parquet",
                   stream: bool = False, options: dict | None = None) -> DataFrame:
     """Enriched messages: ``msg_offset, topic_partition, ts, value``."""
-    df = _read(spark, path_or_topic, fmt, S.ENRICHED_MESSAGES_SCHEMA, stream, options)
-    if "ts" not in df.columns:
-        df = df.withColumnRenamed("ingest_ts", "ts")
-    return df
-
-
-def write_enriched(messages: DataFrame, path_or_topic: str, checkpoint: str, fmt: str = "parquet",
-                   options: dict | None = None, trigger: dict | None = None):
-    """Publish encoded messages ``(ts, value)`` from a streaming DataFrame.
-
-    Parquet output goes through Spark's file sink, whose commit log makes each
-    micro-batch appear exactly once after a restart from ``checkpoint``.
-    """
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).options(**(options or {}))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if fmt == "kafka":
-        return writer.format("kafka").option("topic", path_or_topic).start()
-    return writer.format(fmt).start(path_or_topic)
+    return _read(spark, path_or_topic, fmt, S.ENRICHED_MESSAGES_SCHEMA, stream, options).drop("ingest_ts")

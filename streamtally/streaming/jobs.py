@@ -18,20 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import utc_day
-from streamtally.operators.codec import decode_enriched, decoded, encode_enriched, parse_enriched, undecodable
+from streamtally.operators.codec import decode_enriched, decoded, encode_enriched, parse_enriched, typed_requests, undecodable
 from streamtally.operators.enrich import checked_dimension, enrich_outcomes
 from streamtally.operators.metrics import METRIC_INPUT_COLUMNS, compute_metrics, metric
 from streamtally.sources.metric_store import write_metrics_batch
 from streamtally import schemas as S
 from streamtally.sources.tables import read_output, spread
-from streamtally.sources.topics import read_enriched, read_raw
+from streamtally.sources.topics import kafka_records, read_enriched, read_raw
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Append ``df`` as the output of one micro-batch; a replay overwrites the same batch."""
     out = df.withColumn("batch", F.lit(int(batch_id)))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, "batch").parquet(path))
+       .partitionBy("batch", *partition_by).parquet(path))
 
 
 def _trigger(trigger: dict | None) -> dict:
@@ -74,17 +74,15 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
     checked = checked_dimension(countries)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        outcomes = enrich_outcomes(spread(batch), countries, checked).persist()
-        try:
-            _write_batch(outcomes.withColumn("day", utc_day("ts")), f"{out_dir}/records", batch_id,
-                         ("outcome", "day"))
-            accepted_rows = outcomes.where(F.col("outcome") == F.lit("accepted"))
-            messages = encode_enriched(accepted_rows)
-            _write_batch(messages, f"{out_dir}/messages", batch_id)
-            if publish:
-                messages.select("value").write.format("kafka").options(**publish).save()
-        finally:
-            outcomes.unpersist()
+        outcomes = enrich_outcomes(spread(batch), countries, checked)
+        records = f"{out_dir}/records"
+        _write_batch(outcomes.withColumn("day", utc_day("ts")), records, batch_id, ("outcome", "day"))
+        # The messages come from what was just written, so the batch is neither parsed again nor cached.
+        written = read_output(spark, f"{records}/batch={batch_id}", S.OUTCOME_SCHEMA, base=records)
+        messages = encode_enriched(written.where(F.col("outcome") == F.lit("accepted")))
+        _write_batch(messages, f"{out_dir}/messages", batch_id)
+        if publish:
+            kafka_records(messages).write.format("kafka").options(**publish).save()
 
     query = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
@@ -139,19 +137,13 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
     run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]  # the same after a restart
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # Parse once per batch; the metrics and the quarantine both read the result.
         parsed = parse_enriched(spread(batch))
-        if quarantine:
-            parsed = parsed.persist()
-        try:
-            log = decoded(parsed, columns)
-            if clock == "processing":
-                log = log.withColumn("ts", F.current_timestamp())
-            write_metrics_batch(compute_metrics(log, chosen, width), store, f"{run}-{batch_id}")
-            if quarantine:
-                _write_batch(undecodable(parsed), quarantine, batch_id)
-        finally:
-            parsed.unpersist()
+        log = decoded(parsed, columns)
+        if clock == "processing":
+            log = log.withColumn("ts", F.current_timestamp())
+        write_metrics_batch(compute_metrics(log, chosen, width), store, f"{run}-{batch_id}")
+        if quarantine:  # reads the batch again rather than caching it
+            _write_batch(undecodable(parsed), quarantine, batch_id)
 
     query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
@@ -177,21 +169,21 @@ def run_decode_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
                       options: dict | None = None, trigger: dict | None = None,
                       max_files_per_trigger: int | None = None, wait: bool = True,
                       timeout: float | None = None):
-    """Decode the enriched topic continuously into ``log`` (typed records, by UTC day) and
-    ``quarantine`` (undecodable messages with offset and partition) under ``out_dir``."""
+    """Decode the enriched topic continuously into ``records`` under ``out_dir``.
+
+    The table holds every message once, partitioned by batch, ``decodable`` and UTC day:
+    typed request records, and undecodable messages with their text and position.
+    """
     opts = dict(options or {})
     if max_files_per_trigger and fmt != "kafka":
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     messages = read_enriched(spark, source, fmt, stream=True, options=opts)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_enriched(spread(batch)).persist()
-        try:
-            log = decoded(parsed)
-            _write_batch(log.withColumn("day", utc_day("ts")), f"{out_dir}/log", batch_id, ("day",))
-            _write_batch(undecodable(parsed), f"{out_dir}/quarantine", batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = parse_enriched(spread(batch))
+        parsed = parsed.withColumn("value", F.when(~F.col("decodable"), F.col("value")))
+        rows = typed_requests(parsed, keep=("msg_offset", "topic_partition", "value", "decodable"))
+        _write_batch(rows.withColumn("day", utc_day("ts")), f"{out_dir}/records", batch_id, ("decodable", "day"))
 
     query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
@@ -206,8 +198,9 @@ def run_watermarked_metric_stream(spark: SparkSession, source: str, out: str, ch
     """Metrics emitted once per window when the watermark closes it (append mode).
 
     This keeps per-window state until ``lateness`` after the newest request time and
-    drops rows that arrive later; :func:`streamtally.streaming.late.rows_behind_watermark`
-    lists such rows.  Spark's file sink commits each batch exactly once.
+    drops rows that arrive later.  Its watermark covers the whole stream, while
+    :func:`streamtally.streaming.late.rows_behind_watermark` keeps one per topic partition,
+    so that report estimates such rows and doesn't list exactly these.  Spark's file sink commits each batch exactly once.
     """
     chosen = tuple(metric(m) if isinstance(m, str) else m for m in metrics)
     needed = {"ts", "body_bytes_sent", "latitude"} | {k for m in chosen for k in m.keys}

@@ -13,6 +13,7 @@ from streamtally.operators.points import to_points
 from streamtally.plans import jobs, reports
 from streamtally.sources.metric_store import read_metric_store, scan_metric_range
 from streamtally.sources.tables import read_table
+from streamtally.streaming.jobs import run_metric_stream
 
 from conftest import norm_rows
 
@@ -133,3 +134,41 @@ def test_raw_backfill_rerun_leaves_outputs_unchanged(spark, data_root, scratch):
     rejected = jobs.backfill_rejects(spark, run).count()
     accepted = spark.read.schema(S.OUTCOME_SCHEMA).parquet(f"{run}/enriched").where("outcome = 'accepted'").count()
     assert rejected + accepted == read_table(spark, tables, "access_messages").count()
+
+
+def test_streams_backfills_and_compaction_share_a_store(spark, data_root, scratch):
+    from streamtally.sources.metric_store import compact_store, replace_days
+
+    topic, store = f"{data_root}/sf0.001/enriched_messages.parquet", f"{scratch}/store"
+    stream = lambda run: run_metric_stream(spark, topic, store, f"{scratch}/{run}", ["index", "country"])
+    per_day = lambda: {(r.metric, r.day): r.n for r in read_metric_store(spark, store).groupBy("metric", "day").agg(
+        F.sum("requests").alias("n")).collect()}
+    stream("first")
+    once = per_day()
+    day = min(d for _, d in once)
+    backfill = read_metric_store(spark, store).where(F.col("day") == F.lit(day)).where("metric = 'index'")
+    replace_days(backfill.drop("day"), store)
+    kept = {k: n for k, n in once.items() if k != ("country", day)}
+    assert per_day() == kept
+    compact_store(spark, store, days=[day])
+    compact_store(spark, store)
+    assert per_day() == kept
+    stream("second")
+    assert per_day() == {k: once[k] + kept.get(k, 0) for k in once}
+
+
+def test_merging_messages_reads_only_touched_blocks(spark):
+    from streamtally.plans.jobs import _touched_blocks
+
+    rows = lambda *r: spark.createDataFrame(r, "topic_partition int, offset_block long")
+    stored = rows((0, 1), (0, 2), (0, 9), (1, 2), (None, 5), (None, None))
+    found = stored.where(_touched_blocks(rows((0, 1), (0, 3), (None, None)))).collect()
+    assert {tuple(r) for r in found} == {(0, 1), (0, 2), (None, None)}
+
+
+def test_request_time_travels_in_a_header(spark):
+    from streamtally.sources.topics import kafka_records, request_time
+
+    messages = spark.sql("SELECT timestamp'2026-03-02 10:00:00.123456' AS ts, '{}' AS value")
+    assert kafka_records(messages).select(request_time()).first()[0] == messages.first().ts
+    assert spark.sql("SELECT array(struct('other' AS key, binary('x') AS value)) AS headers").select(request_time()).first()[0] is None
