@@ -34,8 +34,11 @@ from streamtally.llm.corpus_counts import count_blocks, with_corpus_counts
 from streamtally.llm.wordhash import mix, shingle_sets
 
 _SETS = ("doc_id long, n_shingles long, digest binary, shared array<long>, "
-         "prefix array<long>, prefix_tied array<long>, prefix_hashed array<long>, parity array<long>")
+         "prefix array<long>, prefix_tied array<int>, prefix_hashed array<int>, parity array<long>")
 PARITY_BITS = 1024
+# Shingles are counted by their upper 48 bits.  Two that agree there count as shared, which adds
+# candidates but loses none; sets are compared by all 64 bits.
+_COUNTED = np.uint64(2**64 - 2**16)
 
 
 def _needed(n: int, threshold: int) -> int:
@@ -53,31 +56,40 @@ def _parity(own: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _short(tokens: np.ndarray) -> np.ndarray:
+    """Half of each token's bits: enough for a filter before the exact comparison."""
+    return (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def shingle_table(docs: DataFrame, words: int, threshold: int) -> DataFrame:
     """Per document its set size and, if it can have links, its shared shingles and prefixes."""
 
     def features(texts: pa.Table):
         sets = shingle_sets(texts["text"], words)
-        keys, counts = np.unique(np.concatenate(sets), return_counts=True)
+        keys, counts = np.unique(np.concatenate(sets) & _COUNTED, return_counts=True)
         return keys, counts, None
 
     def use(texts: pa.Table, keys: np.ndarray, totals: np.ndarray, _owners) -> pa.Table:
-        rows = []
+        rows, seen = [], set()
         for doc_id, own in zip(texts["doc_id"].to_pylist(), shingle_sets(texts["text"], words), strict=True):
-            df = totals[np.searchsorted(keys, own)]
+            df = totals[np.searchsorted(keys, own & _COUNTED)]
             shared, n = own[df > 1], len(own)
             if not n or len(shared) < _needed(n, threshold):
                 rows.append((doc_id, n, *[None] * 6))
                 continue
+            digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+            if doc_id in seen:  # a repeated row; all rows of an id are in this block
+                rows.append((doc_id, n, digest, *[None] * 5))
+                continue
+            seen.add(doc_id)
             df, size = df[df > 1], n - _needed(n, threshold) + 1
             rare = size - (n - len(shared))  # unshared shingles come first in the orders by frequency
             by_hash = own[np.argsort(mix(own + np.uint64(2)))[:size]]
-            rows.append((doc_id, n, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), *(
-                x.view(np.int64) for x in (shared, shared[np.lexsort((shared, df))[:rare]],
-                                           shared[np.lexsort((mix(shared), df))[:rare]],
-                                           by_hash[np.isin(by_hash, shared)], _parity(own)))))
-        longs, columns = pa.list_(pa.int64()), list(zip(*rows, strict=True))
-        kinds = (pa.int64(), pa.int64(), pa.binary(), *[longs] * 5)
+            tied = shared[np.lexsort((mix(shared), df))[:rare]]
+            rows.append((doc_id, n, digest, shared.view(np.int64), shared[np.lexsort((shared, df))[:rare]].view(np.int64),
+                         _short(tied), _short(by_hash[np.isin(by_hash, shared)]), _parity(own)))
+        longs, ints, columns = pa.list_(pa.int64()), pa.list_(pa.int32()), list(zip(*rows, strict=True))
+        kinds = (pa.int64(), pa.int64(), pa.binary(), longs, longs, ints, ints, longs)
         names = [x.split()[0] for x in _SETS.split(", ")]
         return pa.table({k: pa.array(v, kind) for k, v, kind in zip(names, columns, kinds, strict=True)})
 
@@ -107,7 +119,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: int =
     table = save(shingle_table(docs, words, threshold), "near-duplicates")
     able = table.filter("digest IS NOT NULL")
     classes = able.groupBy("digest").agg(F.min("doc_id").alias("rep"))
-    sets = able.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = able.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").filter("shared IS NOT NULL")
     sets = save(sets.drop("digest").withColumn("useful", F.size("shared").cast("long")), "near-duplicates")
 
     held = sets.select("doc_id", "n_shingles", "useful", F.explode("prefix").alias("token"))
