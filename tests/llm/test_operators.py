@@ -186,6 +186,17 @@ def test_leaks_are_found_in_part(docs, spark):
     assert benchmark_leaks(docs({}), benchmark).count() == 0
 
 
+def test_long_benchmark_items_are_found_whole_and_in_part(docs, spark):
+    items = {i: text(n, 2000 + i) for i, n in enumerate((60, 100, 150, 200, 300, 400, 900))}
+    texts = {i: text(300, i) for i in range(40)} | {100 + i: f"{text(70, 50 + i)} {x} {text(30, 60 + i)}" for i, x in items.items()}
+    texts |= {200 + i: " ".join(x.split()[len(x.split()) // 4:]) for i, x in items.items()}
+    answered = [(i, x, x.split()[len(x.split()) // 2]) for i, x in items.items()]
+    benchmark = spark.createDataFrame(answered, "item_id long, text string, answer string")
+    found = {(r.doc_id, r.item_id): r.coverage for r in benchmark_leaks(docs(texts), benchmark).collect()}
+    assert set(found) == {(k + i, i) for i in items for k in (100, 200)}
+    assert all(found[100 + i, i] == 1 for i in items)
+
+
 def test_quality_rules_count_and_judge(docs, spark):
     good = {i: text(200, i) for i in range(60)}
     bad = {i: " ".join(random.Random(i).choices(["###", "buy|", "now|", *(f"x{k}|" for k in range(500))], k=200)) for i in range(60, 80)}
