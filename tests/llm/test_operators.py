@@ -115,6 +115,12 @@ def test_weak_credential_parts_need_each_other(docs):
     assert len(found) == 5 + len(ODD)
 
 
+def test_a_bare_rights_notice_is_found(docs):
+    rows = find_licenses(docs({1: "Copyright by us. All rights reserved.", 2: "all of the rights", 3: "All rights reserved. " + text(50, 4)})).collect()
+    assert sorted((r.doc_id, r.license, r.start, r.end) for r in rows) == [
+        (1, "All rights reserved notice", 17, 36), (3, "All rights reserved notice", 0, 19)]
+
+
 def test_licenses_survive_edits(docs):
     mit = read_templates()["MIT"]
     edited = mit.replace("software", "program", 1).replace(" ", "\n ", 7)
