@@ -68,9 +68,19 @@ def find_parts(docs: DataFrame) -> DataFrame:
 
 
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """All self-evident parts, and the weak ones whose complements lie within ``scope`` characters."""
-    near = Window.partitionBy("doc_id", "version").orderBy("first").rangeBetween(-scope, scope)
-    among = lambda kinds: F.max(F.col("kind").isin(*kinds)).over(near)
+    """All self-evident parts, and the weak ones whose complements lie within ``scope`` characters.
+
+    Distance is the gap from the end of one part to the start of the next, however long they are.
+    """
+    so_far = lambda order: (Window.partitionBy("doc_id", "version").orderBy(order)
+                            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def among(kinds: tuple[str, ...]) -> Column:
+        own = F.col("kind").isin(*kinds)
+        end_before = F.max(F.when(own, F.col("last"))).over(so_far(F.asc("first")))
+        start_after = F.min(F.when(own, F.col("first"))).over(so_far(F.desc("first")))
+        return (F.col("first") - end_before <= scope) | (start_after - F.col("last") <= scope)
+
     return (parts.withColumn("secret", among(SECRETS)).withColumn("id", among(IDENTIFIERS))
             .filter(F.col("kind").isin(*BASE) | ((F.col("kind") == "identifier") & F.col("secret"))
                     | ((F.col("kind") == "opaque") & F.col("id"))

@@ -115,6 +115,17 @@ def test_weak_credential_parts_need_each_other(docs):
     assert len(found) == 5 + len(ODD)
 
 
+def test_long_credential_parts_link_to_what_stands_beside_them(docs):
+    # Made-up credentials.
+    long = "token=" + "xy" * 150
+    found = {r.doc_id: r.spans for r in find_secrets(docs({
+        1: f"{long}\nuser: bob", 2: f"{long}\nhttps://a.example/ user: bob", 3: f"{long} {'x ' * 100} user: bob",
+        4: f"{long} {'x ' * 99}user: bob"})).collect()}
+    assert found[1] == "assign:0:306,identifier:307:316"
+    assert found[2] == "assign:0:306,endpoint:307:325,identifier:326:335"
+    assert found[3] == "assign:0:306" and found[4] == "assign:0:306,identifier:505:514"
+
+
 def test_a_bare_rights_notice_is_found(docs):
     rows = find_licenses(docs({1: "Copyright by us. All rights reserved.", 2: "all of the rights", 3: "All rights reserved. " + text(50, 4)})).collect()
     assert sorted((r.doc_id, r.license, r.start, r.end) for r in rows) == [
