@@ -126,6 +126,21 @@ def test_long_credential_parts_link_to_what_stands_beside_them(docs):
     assert found[3] == "assign:0:306" and found[4] == "assign:0:306,identifier:505:514"
 
 
+def test_notices_name_the_right_license(docs):
+    cases = {
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Released under the BSD License": ["BSD"], "Distributed under the terms of the MIT License": ["MIT"],
+        "This work is licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the Mozilla Public License 2.0": ["MPL-2.0"], "released under CC0": ["CC0"], "Released under the Unlicense.": ["Unlicense"],
+        "Licensed under the Apache License, Version 2.0 or the MIT License": ["Apache-2.0", "MIT"],
+        "Released under the Apache License, while we like the MIT License": ["Apache"], "We read about the MIT License": []}
+    found = {}
+    for r in find_licenses(docs(dict(enumerate(cases)))).orderBy("end").collect():
+        found.setdefault(r.doc_id, []).append(r.license.removesuffix(" notice"))
+    assert {c: found.get(i, []) for i, c in enumerate(cases)} == cases
+
+
 def test_a_bare_rights_notice_is_found(docs):
     rows = find_licenses(docs({1: "Copyright by us. All rights reserved.", 2: "all of the rights", 3: "All rights reserved. " + text(50, 4)})).collect()
     assert sorted((r.doc_id, r.license, r.start, r.end) for r in rows) == [
