@@ -131,14 +131,31 @@ def patience_align(a: list, b: list) -> list[tuple[int, int]]:
 
 def align_copies(text: list, want: list, starts: list[int], end: int, need: int):
     """(aligned words, first, last) of the copies of ``want`` that begin about ``starts`` and end by ``end``."""
-    n, last = len(want), -1
-    for first in starts:
-        if first < last:
-            continue  # within the stretch before, which has room for a shifted start
-        last = min(first + n + n // 2 + 4, end)
-        pairs = patience_align(text[first: min(last + n, end)], want)
-        if len(pairs) >= need:
-            yield len(pairs), first + pairs[0][0], first + pairs[-1][0] + 1
+    n, own, i = len(want), Counter(want), 0
+    wide = n + n // 2 + 4
+    while i < len(starts):
+        first = starts[i]
+        lacking = need - (Counter(text[first: min(first + wide + n, end)]) & own).total()
+        if lacking > 0:  # each step brings in one more word at most
+            i = bisect_left(starts, first + lacking)
+            continue
+        # The longest stretch has room for a stray start; shorter ones hold one copy where several stand close.
+        hit = None
+        for size in (wide + n, wide, n):
+            pairs = patience_align(text[first: min(first + size, end)], want)
+            if len(pairs) >= need:
+                found = len(pairs), first + pairs[0][0], first + pairs[-1][0] + 1
+                if hit is None or found[2] - found[1] <= wide < hit[2] - hit[1]:
+                    hit = found
+                if hit[2] - hit[1] <= wide:
+                    break
+        if hit is None:
+            i += 1
+            continue
+        yield hit
+        if hit[1] - first >= need:  # room for a copy before this one
+            yield from align_copies(text, want, starts[i: bisect_left(starts, hit[1])], hit[1], need)
+        i = bisect_left(starts, hit[2])
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:

@@ -141,6 +141,15 @@ def test_notices_name_the_right_license(docs):
     assert {c: found.get(i, []) for i, c in enumerate(cases)} == cases
 
 
+def test_licenses_side_by_side_are_all_found(docs):
+    mit, other = "Released under the MIT License. ", text(50, 5)
+    own = {"short": "Free for all who ask us nicely.", "MIT": read_templates()["MIT"]}
+    rows = {1: "the terms. " + mit * 2 + other, 2: f"the {own['short']} {own['short']} {other}", 3: f"of the {own['MIT']} {own['MIT']} {other}", 4: mit * 5}
+    count = lambda found: collections.Counter(r.doc_id for r in found.collect())
+    assert count(find_licenses(docs(rows))) == {1: 2, 3: 2, 4: 5}
+    assert count(find_licenses(docs(rows), own)) == {2: 2, 3: 2}
+
+
 def test_a_bare_rights_notice_is_found(docs):
     rows = find_licenses(docs({1: "Copyright by us. All rights reserved.", 2: "all of the rights", 3: "All rights reserved. " + text(50, 4)})).collect()
     assert sorted((r.doc_id, r.license, r.start, r.end) for r in rows) == [
