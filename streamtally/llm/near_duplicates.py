@@ -78,10 +78,10 @@ def shingle_table(docs: DataFrame, words: int, threshold: int) -> DataFrame:
                 rows.append((doc_id, n, *[None] * 6))
                 continue
             digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            if doc_id in seen:  # a repeated row; all rows of an id are in this block
+            if (doc_id, digest) in seen:  # a repeated row; all rows of an id are in this block
                 rows.append((doc_id, n, digest, *[None] * 5))
                 continue
-            seen.add(doc_id)
+            seen.add((doc_id, digest))
             df, size = df[df > 1], n - _needed(n, threshold) + 1
             rare = size - (n - len(shared))  # unshared shingles come first in the orders by frequency
             by_hash = own[np.argsort(mix(own + np.uint64(2)))[:size]]
@@ -114,13 +114,17 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: int =
 
     Words are runs of non-blank characters with A-Z in lower case.  A text of fewer than
     ``words`` words is one shingle; a null, empty or blank text has none and links with
-    nothing.  Repeated rows each get a result row.  Further columns of ``docs`` are ignored.
+    nothing.  Repeated rows each get a result row, and rows that share an id but not their text
+    are linked each by its own text.  Further columns of ``docs`` are ignored.
     """
     table = save(shingle_table(docs, words, threshold), "near-duplicates")
     able = table.filter("digest IS NOT NULL")
-    classes = able.groupBy("digest").agg(F.min("doc_id").alias("rep"))
-    sets = able.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").filter("shared IS NOT NULL")
-    sets = save(sets.drop("digest").withColumn("useful", F.size("shared").cast("long")), "near-duplicates")
+    # Rows may share an id, so classes go by numbers, in the order of their smallest ids.
+    classes = save(able.groupBy("digest").agg(F.min("doc_id").alias("rep")).orderBy(F.asc_nulls_last("rep"), "digest")
+                   .withColumn("number", F.monotonically_increasing_id()), "near-duplicates")
+    first = (able["digest"] == classes["digest"]) & able["doc_id"].eqNullSafe(classes["rep"])
+    sets = able.filter("shared IS NOT NULL").join(classes, first).drop("digest", "doc_id", "rep").withColumnRenamed("number", "doc_id")
+    sets = save(sets.withColumn("useful", F.size("shared").cast("long")), "near-duplicates")
 
     held = sets.select("doc_id", "n_shingles", "useful", F.explode("prefix").alias("token"))
     tokens = (held.groupBy("token")
@@ -153,8 +157,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: int =
     if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
-    named = (classes.join(found.withColumnRenamed("node", "rep"), "rep", "left")
-             .select("digest", F.coalesce("component", "rep").alias("component_id")))
+    smallest = classes.select(F.col("number").alias("component"), F.col("rep").alias("smallest"))
+    found = found.join(smallest, "component").select(F.col("node").alias("number"), "smallest")
+    named = classes.join(found, "number", "left").select("digest", F.coalesce("smallest", "rep").alias("component_id"))
     # Documents without possible links have no digest to join on.
     alone = table.filter("digest IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return alone.union(table.filter("digest IS NOT NULL").select("doc_id", "n_shingles", "digest").join(named, "digest")

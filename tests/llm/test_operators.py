@@ -77,6 +77,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_rows_that_share_an_id_link_by_their_own_text(docs):
+    a, b, c = (text(80, 900 + k) for k in range(3))
+    rows = [(7, a), (7, b), (7, b), (1, a + " more"), (2, b + " more"), (None, c), (None, a), (3, c + " more")]
+    found = collections.Counter((r.doc_id, r.component_id) for r in near_duplicate_components(docs(rows)).collect())
+    assert found == {(7, 1): 1, (7, 2): 2, (1, 1): 1, (2, 2): 1, (None, 3): 1, (None, 1): 1, (3, 3): 1}
+
+
 def test_huffman_codes_are_limited_and_decode():
     rng = np.random.default_rng(3)
     for counts in (np.array([5]), np.array([0, 3, 1]), (rng.pareto(0.2, 3000) * 3).clip(0, 1e12).astype(np.int64)):
