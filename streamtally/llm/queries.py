@@ -1,14 +1,14 @@
-"""The corpus operators bound to a folder of tables: ``documents``, ``benchmark`` and ``labels``."""
+"""The corpus operators bound to a folder of tables: ``documents``, ``benchmark``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm import (benchmark_leaks, language_model, licenses, mixing, near_duplicates, personal_data, quality,
-                             repeated_passages, secrets, token_files)
+from streamtally.llm import (benchmark_leaks, clustering, collocations, language_model, licenses, mixing, near_duplicates,
+                             personal_data, quality, repeated_passages, secrets, token_files)
 from streamtally.sources.tables import read_table
 
 
@@ -72,3 +72,19 @@ def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality statistics and verdict per document."""
     return quality.quality_rules(read_table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
+
+
+def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best collocations of each language of ``documents``."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every vector of ``embeddings``, with a checksum of its centroid."""
+    assigned, centroids = clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = (assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(centroids, "cluster")
+                .select("cluster", "cluster_inertia", digest.alias("centroid_sha256"),
+                        F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))).alias("inertia")))
+    return (assigned.join(F.broadcast(clusters), "cluster")  # a row per cluster
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
