@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "access_messages": S.RAW_MESSAGES_SCHEMA,
     "enriched_messages": S.ENRICHED_MESSAGES_SCHEMA,
     "metric_rows": S.METRIC_SCHEMA,
+    "log_metric_rows": S.METRIC_SCHEMA,
     "country_centroids": S.COUNTRY_SCHEMA,
 }
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,3 +37,10 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def save(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to the session's shared work folder and read back, which cuts its lineage."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -68,6 +68,6 @@ def duckdb_views(tables_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("access_messages", "enriched_messages", "metric_rows", "country_centroids"):
+    for name in ("access_messages", "enriched_messages", "metric_rows", "log_metric_rows", "country_centroids"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from streamtally.plans import jobs, reports
+from streamtally.plans import jobs, reports, viewing
 from streamtally.plans.reference_sql import reference_names, reference_sql
 
 from conftest import duckdb_views, norm_rows
 
-REPORTS = {name: getattr(reports, name, None) or getattr(jobs, name, None) for name in reference_names()}
+REPORTS = {name: next(getattr(m, name) for m in (reports, jobs, viewing) if hasattr(m, name))
+           for name in reference_names() if name != "scan_metric_range"}
 REPORTS["scan_metric_range"] = reports.scan_metric_range_report
 
 
