@@ -81,8 +81,15 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def one_json_value(text: Column | str) -> Column:
-    """Whether the text is one JSON value with nothing after it, which ``from_json`` doesn't check."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether the text is one JSON value with nothing after it, which ``from_json`` doesn't check.
+
+    A text with a tail must fail as the one element of an array, or as the one member of an
+    object: a tail that starts with ``]`` closes the array early, but not the object.
+    """
+    element = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    text = F.col(text) if isinstance(text, str) else text
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return element & F.when(text.contains("]"), F.coalesce(member, F.lit(False))).otherwise(F.lit(True))
 
 
 def number_text(c: Column | str) -> Column:

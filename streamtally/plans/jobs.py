@@ -20,11 +20,11 @@ from streamtally import schemas as S
 from streamtally.functions.columns import utc_day
 from streamtally.operators.codec import decode_enriched
 from streamtally.operators.dashboards import top_movies_by_plays
-from streamtally.operators.enrich import accepted, enrich_outcomes, parse_raw
+from streamtally.operators.enrich import enrich_outcomes
 from streamtally.operators.metrics import METRICS, compute_metrics, consolidate
 from streamtally.operators.quality import (
     arrival_delay_profile as _arrival_delay_profile, dedupe_messages, enrichment_quality_report as _quality,
-    merge_new_messages, unknown_country_codes as _unknown_codes,
+    merge_new_messages, offset_block, touched_blocks, unknown_country_codes as _unknown_codes,
 )
 from streamtally.sources.metric_store import read_metric_store, replace_days
 from streamtally.sources.tables import read_output, read_table, read_topic_table, table_path
@@ -245,8 +245,7 @@ def enrichment_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def unknown_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country texts without a centroid among accepted requests."""
-    log = accepted(parse_raw(read_topic_table(spark, tables_dir, "access_messages")))
-    return _unknown_codes(log, _countries(spark, tables_dir))
+    return _unknown_codes(read_topic_table(spark, tables_dir, "access_messages"), _countries(spark, tables_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,23 +253,9 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _arrival_delay_profile(read_topic_table(spark, tables_dir, "access_messages"))
 
 
-# Offsets per folder of the deduplicated table; a merge only joins the folders it touches.
-OFFSET_BLOCK = 1 << 20
 _DEDUPED_SCHEMA = T.StructType(list(S.RAW_MESSAGES_SCHEMA.fields) + [T.StructField("offset_block", T.LongType())])
 
 
-def _touched_blocks(incoming: DataFrame) -> Column:
-    """A filter on the folders between each topic partition's lowest and highest new block."""
-    spans = incoming.groupBy("topic_partition").agg(F.min("offset_block").alias("low"), F.max("offset_block").alias("high"))
-    touched = F.lit(False)
-    for r in spans.collect():  # one row per topic partition
-        within = F.col("offset_block").isNull()
-        if r["low"] is not None:
-            within = within | F.col("offset_block").between(r["low"], r["high"])
-        touched = touched | (F.col("topic_partition").eqNullSafe(F.lit(r["topic_partition"])) & within)
-    return touched
-
-
 def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     """Merge raw messages into a table deduplicated by (topic_partition, msg_offset).
 
@@ -278,7 +263,7 @@ def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> Non
     positions not yet present, so merging the same rows again adds nothing.  It reads only
     the blocks between the lowest and highest new offset of each topic partition.
     """
-    block = F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("offset_block")
+    block = offset_block("msg_offset")
     keys = ("topic_partition", "offset_block", "msg_offset")
     fresh = dedupe_messages(incoming.select(*S.RAW_MESSAGES_SCHEMA.fieldNames(), block), keys)
     try:
@@ -287,7 +272,7 @@ def upsert_messages(spark: SparkSession, incoming: DataFrame, table: str) -> Non
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     else:
-        fresh = merge_new_messages(existing.where(_touched_blocks(incoming.select("topic_partition", block))), fresh, keys)
+        fresh = merge_new_messages(existing.where(touched_blocks(incoming.select("topic_partition", block))), fresh, keys)
     (fresh.hint("rebalance", "topic_partition", "offset_block").write.mode("append")
           .partitionBy("topic_partition", "offset_block").parquet(table))
 

@@ -162,8 +162,15 @@ def approx_distinct_ips_per_token(spark, tables_dir):
     return K.approx_distinct_ips_per_token(metric_rows(spark, tables_dir))
 
 
+def rolling_audience(spark, tables_dir, folder: str | None = None):
+    """Daily, weekly and monthly audience for every day, from sketches stored by day."""
+    folder = folder or new_run_dir(spark, "rolling_audience")
+    K.store_daily_audience(metric_rows(spark, tables_dir), folder)
+    return K.rolling_audience(K.read_daily_audience(spark, folder))
+
+
 def approx_heavy_hitter_ips(spark, tables_dir, share=0.01):
-    """Client IPs carrying at least ``share`` of all requests, from mergeable per-task summaries."""
+    """Client IPs carrying at least ``share`` of all requests, with their exact count."""
     return K.approx_heavy_hitter_ips(metric_rows(spark, tables_dir), share=share)
 
 

@@ -49,3 +49,23 @@ def test_reports_read_only_the_columns_they_use(spark, data_root):
     plan = _plan(D.requests_by_status(store))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "status" in schema and "requests" in schema and "movie_name" not in schema
+
+
+def test_unknown_countries_parse_each_message_once(spark, data_root):
+    from streamtally.plans.jobs import unknown_country_codes
+
+    plan = unknown_country_codes(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_sessions_shuffle_the_log_once(spark, data_root):
+    """Requests move once, dealt by token, title and time; after that only parts of sessions do."""
+    from streamtally.plans.viewing import session_watch_time
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(session_watch_time(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert not any(n in plan for n in PYTHON_NODES)

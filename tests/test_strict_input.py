@@ -17,12 +17,13 @@ from streamtally.sources.metric_store import read_metric_store, replace_days
 
 # Made-up broken messages: trailing text, two objects, single quotes, a value that JSON lacks.
 BROKEN = ['{"city": "Rome"} x', '{"city": "Rome"}{"city": "Oslo"}', "{'city': 'Rome'}", '{"city": NaN}', "", None,
-          '{"city": "Rome"}, {"city": "Oslo"}']
+          '{"city": "Rome"}, {"city": "Oslo"}', '{"city": "Rome"}] junk', '{"city": "Rome"}]', '{"city": "Rome"}} ]', '{"city": "Rome"}, "w": 1}]']
+FINE = ['{"city": "Rome"}', '{"city": "a } ] b", "other": [1, {"x": []}]}']
 
 
 def test_only_one_whole_json_object_is_accepted(spark):
-    rows = spark.createDataFrame([(v,) for v in [*BROKEN, '{"city": "Rome"}']], "value string").withColumn("ts", F.current_timestamp())
-    assert [r.value for r in parse_enriched(rows).where("decodable").collect()] == ['{"city": "Rome"}']
+    rows = spark.createDataFrame([(v,) for v in [*BROKEN, *FINE]], "value string").withColumn("ts", F.current_timestamp())
+    assert [r.value for r in parse_enriched(rows).where("decodable").collect()] == FINE
     assert {r.value for r in parse_raw(rows).where("reason = 'malformed'").collect()} == set(BROKEN)
 
 
