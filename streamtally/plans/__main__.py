@@ -24,16 +24,19 @@ def main(argv=None) -> None:
     parser.add_argument("--format", default="parquet", choices=("parquet", "kafka"))
     parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of the topic's reader")
     parser.add_argument("--every", help="interval between batches, such as '10 seconds'; without it, stop when drained")
+    parser.add_argument("--publish", action="append", default=[], metavar="KEY=VALUE",
+                        help="option of the Kafka topic that enriched messages are sent to, such as topic=enriched")
     args = parser.parse_args(argv)
     if bool(args.work_dir) != bool(args.topic):
         parser.error("--work-dir and --topic go together")
     spark = get_session(f"streamtally-{args.job}")
     if args.work_dir:
-        if args.job != "enrich_access_log" and args.job not in METRIC_JOBS:
+        if args.job not in ("enrich_access_log", "live_host_load", *METRIC_JOBS):
             parser.error(f"{args.job} is not a streaming job that can resume")
         countries = read_table(spark, args.tables_dir, "country_centroids") if args.job == "enrich_access_log" else None
         start_job(spark, args.job, args.topic, args.work_dir, countries, args.format,
-                  dict(x.split("=", 1) for x in args.option), args.every)
+                  dict(x.split("=", 1) for x in args.option), args.every,
+                  publish=dict(x.split("=", 1) for x in args.publish) or None)
         return
     JOBS[args.job](spark, args.tables_dir).show(args.show, truncate=False)
 

@@ -30,9 +30,10 @@ from streamtally.sources.metric_store import read_metric_store, replace_days
 from streamtally.sources.tables import read_output, read_table, read_topic_table, table_path
 from streamtally.sources.workspace import new_run_dir
 from streamtally.streaming.jobs import (
-    enriched_records, enrichment_rejects, run_decode_stream, run_enrich_stream, run_metric_stream,
+    enriched_records, enrichment_rejects, published_messages, run_decode_stream, run_enrich_stream, run_metric_stream,
     run_processing_time_counts,
 )
+from streamtally.streaming.host_load import read_host_load, run_host_load_stream
 from streamtally.streaming.late import rows_behind_watermark
 
 
@@ -97,18 +98,46 @@ def run_metric_job(spark: SparkSession, name: str, tables_dir: str, run_dir: str
 
 
 def start_job(spark: SparkSession, name: str, topic: str, work_dir: str, countries: DataFrame | None = None,
-              fmt: str = "parquet", options: dict | None = None, every: str | None = None):
-    """Start a metric job, or ``enrich_access_log``, that goes on where its last run stopped.
-
-    Store and checkpoint lie in ``<work_dir>/<name>``, so a later start with the same
-    folder resumes from them.  ``every`` (such as ``10 seconds``) runs the job until it is
-    stopped; without it the job ends when the topic is drained.  Enrichment needs ``countries``.
+              fmt: str = "parquet", options: dict | None = None, every: str | None = None, store: str | None = None,
+              checkpoint: str | None = None, publish: dict | None = None, wait: bool = True):
+    """Start a continuous job by name; it goes on where its last run stopped.
+
+    The names are those of the metric jobs, ``enrich_access_log`` (which needs ``countries``) and
+    ``live_host_load``.  What a job writes lies in ``store`` and its progress in ``checkpoint``, by
+    default in ``<work_dir>/<name>``.  ``every`` (such as ``10 seconds``) runs the job until it is
+    stopped; without it the job ends when the topic is drained.  ``publish`` has the options of
+    the Kafka topic to which enrichment sends its messages too.  The started job is returned, with
+    ``wait=False`` at once.
     """
     own = f"{work_dir.rstrip('/')}/{name}"
-    how = {"fmt": fmt, "options": options, "trigger": {"processingTime": every} if every else None}
+    checkpoint = checkpoint or f"{own}/checkpoint"
+    how = {"fmt": fmt, "options": options, "trigger": {"processingTime": every} if every else None, "wait": wait}
     if name == "enrich_access_log":
-        return run_enrich_stream(spark, topic, countries, f"{own}/out", f"{own}/checkpoint", **how)
-    return run_metric_stream(spark, topic, f"{own}/store", f"{own}/checkpoint", METRIC_JOBS[name].metrics, **how)
+        return run_enrich_stream(spark, topic, countries, store or f"{own}/out", checkpoint, publish=publish, **how)
+    if publish:
+        raise ValueError(f"{name} publishes no messages")
+    if name == "live_host_load":
+        return run_host_load_stream(spark, topic, store or f"{own}/store", checkpoint, **how)
+    return run_metric_stream(spark, topic, store or f"{own}/store", checkpoint, METRIC_JOBS[name].metrics, **how).query
+
+
+def live_metrics_chain(spark: SparkSession, tables_dir: str, work_dir: str | None = None, options: dict | None = None) -> DataFrame:
+    """Raw topic to enriched topic to metric store: two jobs, the second reading what the first publishes.
+
+    Windows follow the request time, which the published messages carry.  With a ``work_dir`` both
+    jobs go on from where they stopped there.
+    """
+    work_dir = work_dir or new_run_dir(spark, "live_metrics_chain")
+    start_job(spark, "enrich_access_log", table_path(tables_dir, "access_messages"), work_dir, _countries(spark, tables_dir), options=options)
+    start_job(spark, "combined_metrics_job", published_messages(f"{work_dir}/enrich_access_log/out"), work_dir, options=options)
+    return _stored_result(spark, f"{work_dir}/combined_metrics_job/store", METRIC_JOBS["combined_metrics_job"].columns)
+
+
+def live_host_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per 10-second window and delivery host, each message counted once."""
+    work_dir = new_run_dir(spark, "live_host_load")
+    start_job(spark, "live_host_load", table_path(tables_dir, "access_messages"), work_dir)
+    return read_host_load(spark, f"{work_dir}/live_host_load/store")
 
 
 def _metric_job(name):
@@ -147,8 +176,6 @@ def run_enrichment(spark: SparkSession, tables_dir: str, run_dir: str | None = N
 _DECODED_SCHEMA = T.StructType(
     [f for f in S.ENRICHED_MESSAGES_SCHEMA.fields if f.name != "ts"] + list(S.ENRICHED_SCHEMA.fields)
     + [T.StructField("decodable", T.BooleanType()), T.StructField("day", T.DateType()), T.StructField("batch", T.IntegerType())])
-_MESSAGES_SCHEMA = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("value", T.StringType()),
-                                 T.StructField("batch", T.IntegerType())])
 
 
 def enrich_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +191,7 @@ def enrich_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_enriched_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat JSON messages the streaming enrichment published to the enriched topic folder."""
     out = run_enrichment(spark, tables_dir)
-    return read_output(spark, f"{out}/messages", _MESSAGES_SCHEMA).select("ts", "value")
+    return read_output(spark, f"{out}/messages", S.MESSAGES_SCHEMA).select("ts", "value")
 
 
 def run_decoding(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -303,6 +330,8 @@ def processing_time_class_counts(spark: SparkSession, tables_dir: str) -> DataFr
 JOBS = {
     **{name: globals()[name] for name in METRIC_JOBS},
     "enrich_access_log": enrich_access_log,
+    "live_host_load": live_host_load,
+    "live_metrics_chain": live_metrics_chain,
     "load_enriched_topic": load_enriched_topic,
     "rebuild_metric_store": rebuild_metric_store,
     "raw_log_metrics_backfill": raw_log_metrics_backfill,

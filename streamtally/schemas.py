@@ -63,6 +63,13 @@ ENRICHED_MESSAGES_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Messages of the enriched topic as the enrichment stream writes them to a folder.
+MESSAGES_SCHEMA = T.StructType([
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("batch", T.StringType()),
+])
+
 COUNTRY_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("latitude", T.DoubleType()),

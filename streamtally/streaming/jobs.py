@@ -11,7 +11,6 @@ state is kept between batches, so the state never grows with the key space.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +26,18 @@ from streamtally.sources.tables import read_output, spread
 from streamtally.sources.topics import kafka_records, read_enriched, read_raw
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
+def stream_name(batch: DataFrame) -> str:
+    """A short name of the stream that runs this micro-batch.
+
+    It comes from the stream's id, which its checkpoint keeps: a restart has the same name, and a
+    stream that starts anew, even with a checkpoint in the same place, has another.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")[:12]
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int | str, partition_by=()) -> None:
     """Append ``df`` as the output of one micro-batch; a replay overwrites the same batch."""
-    out = df.withColumn("batch", F.lit(int(batch_id)))
+    out = df.withColumn("batch", F.lit(batch_id))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch", *partition_by).parquet(path))
 
@@ -38,7 +46,8 @@ def _trigger(trigger: dict | None) -> dict:
     return trigger or {"availableNow": True}
 
 
-def _finish(query, wait: bool, timeout: float | None):
+def finish(query, wait: bool, timeout: float | None):
+    """The started stream, after it has ended if ``wait`` is set."""
     if wait:
         if timeout is None:
             query.awaitTermination()
@@ -59,7 +68,9 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
     Writes two folders under ``out_dir``.  ``records`` holds every message once,
     partitioned by ``outcome``: ``outcome=accepted`` is the typed enriched table (by UTC
     day) and ``outcome=rejected`` the quarantine with its reasons.  ``messages`` holds
-    the flat JSON messages of the enriched topic.  Each batch parses its JSON once.  The
+    the flat JSON messages of the enriched topic, with their request time.  Other streams
+    may read it as their topic (:func:`published_messages`): a batch appears there as a whole, and once it has it is never
+    replaced, so a restart shows them no message twice.  Each batch parses its JSON once.  The
     country dimension is checked for size and unique codes once, when the job starts,
     and broadcast to every batch.
 
@@ -80,13 +91,20 @@ def run_enrich_stream(spark: SparkSession, source: str, countries: DataFrame, ou
         # The messages come from what was just written, so the batch is neither parsed again nor cached.
         written = read_output(spark, f"{records}/batch={batch_id}", S.OUTCOME_SCHEMA, base=records)
         messages = encode_enriched(written.where(F.col("outcome") == F.lit("accepted")))
-        _write_batch(messages, f"{out_dir}/messages", batch_id)
+        name = f"{stream_name(batch)}-{batch_id}"
+        if read_output(spark, f"{out_dir}/messages/batch={name}", S.MESSAGES_SCHEMA, base=f"{out_dir}/messages").isEmpty():
+            _write_batch(messages, f"{out_dir}/messages", name)
         if publish:
             kafka_records(messages).write.format("kafka").options(**publish).save()
 
     query = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
-    return _finish(query, wait, timeout)
+    return finish(query, wait, timeout)
+
+
+def published_messages(out_dir: str) -> str:
+    """The topic for jobs that read what :func:`run_enrich_stream` publishes to ``out_dir``: one folder per batch."""
+    return f"{out_dir}/messages/batch=*"
 
 
 def _outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
@@ -134,20 +152,19 @@ def run_metric_stream(spark: SparkSession, source: str, store: str, checkpoint:
     if max_files_per_trigger and fmt != "kafka":
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     messages = read_enriched(spark, source, fmt, stream=True, options=opts)
-    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]  # the same after a restart
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_enriched(spread(batch))
         log = decoded(parsed, columns)
         if clock == "processing":
             log = log.withColumn("ts", F.current_timestamp())
-        write_metrics_batch(compute_metrics(log, chosen, width), store, f"{run}-{batch_id}")
+        write_metrics_batch(compute_metrics(log, chosen, width), store, f"{stream_name(batch)}-{batch_id}")
         if quarantine:  # reads the batch again rather than caching it
             _write_batch(undecodable(parsed), quarantine, batch_id)
 
     query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
-    _finish(query, wait, timeout)
+    finish(query, wait, timeout)
     return MetricStreamResult(query, store, quarantine or "")
 
 
@@ -187,7 +204,7 @@ def run_decode_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
 
     query = (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
              .trigger(**_trigger(trigger)).start())
-    return _finish(query, wait, timeout)
+    return finish(query, wait, timeout)
 
 
 def run_watermarked_metric_stream(spark: SparkSession, source: str, out: str, checkpoint: str, metrics,
@@ -213,4 +230,4 @@ def run_watermarked_metric_stream(spark: SparkSession, source: str, out: str, ch
     sums = compute_metrics(log, chosen, width, lateness=lateness)
     query = (sums.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
              .trigger(**_trigger(trigger)).start(out))
-    return _finish(query, wait, timeout)
+    return finish(query, wait, timeout)
