@@ -84,9 +84,7 @@ def with_corpus_counts(docs: DataFrame, features: Features, use: Use, schema: st
             values = np.concatenate([unpack(x, dtype) for x in raw]).astype(np.int64)[order]
             out = np.empty(len(keys), np.int64)
             out[order] = np.repeat(combine.reduceat(values, heads), lengths)
-            if dtype == "<u4":
-                out = np.minimum(out, 2**32 - 1)
-            return [pack(out[a:b].astype(dtype)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            return [pack(out[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
         return pa.table({"part": asked["part"], "block": asked["block"],
                          "totals": pa.array(back("counts", "<u4", np.add), pa.binary()),
@@ -95,7 +93,7 @@ def with_corpus_counts(docs: DataFrame, features: Features, use: Use, schema: st
     def finish(texts: pa.Table, told: pa.Table) -> pa.Table:
         keys, _, owners = features(texts)
         told = told.sort_by("part")
-        totals = np.concatenate([np.zeros(0, "<u4"), *(unpack(x, "<u4") for x in told["totals"].to_pylist())]).astype(np.int64)
+        totals = np.concatenate([np.zeros(0, "<i8"), *(unpack(x, "<i8") for x in told["totals"].to_pylist())])
         if owners is not None:
             owners = np.concatenate([np.zeros(0, "<i8"), *(unpack(x, "<i8") for x in told["owners"].to_pylist())])
         return use(texts, keys, totals, owners)

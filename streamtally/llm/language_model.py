@@ -106,6 +106,7 @@ def learn_weights(evidence: DataFrame, n_tokens: int, n_types: int, n_docs: int,
     found = (evidence.filter("NOT held_out").select("counts", "pairs").mapInArrow(cells, "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     weights = np.full((BUCKETS, 3), 1 / 3)
+    weights[0] = [0, 0.5, 0.5]
     if not len(found):
         return weights
     cell, n = found["cell"].to_numpy(), found["n"].to_numpy().astype(float)
@@ -117,6 +118,9 @@ def learn_weights(evidence: DataFrame, n_tokens: int, n_types: int, n_docs: int,
         share *= (n / share.sum(1))[:, None]
         sums = np.stack([np.bincount(bucket, share[:, k], BUCKETS) for k in range(3)], 1) + 0.1
         weights = sums / sums.sum(1, keepdims=True)
+    # After an unseen word there is no pair estimate; its weight goes to the others, as they stand in all contexts.
+    others = sums[:, 1:].sum(0)
+    weights[0] = [0, *(others / others.sum())]
     return weights
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.wordhash import Words, find_words, hash_words, mix
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address is the run of LOCAL characters before an @, and a DOMAIN after it.
+LOCAL = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")  # a match starts with its run of digits, so long runs are read once
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -40,13 +44,27 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Email addresses from left to right, each @ and the run before it read once."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of all fixed kinds, by kind, then start."""
-    out = []
-    if "@" in text:
-        # The part before an @ has no second @, so matches start within the run of characters that precedes one.
-        out += [("email", m.start(), m.end()) for m in EMAIL.finditer(text)]
-    out += [("ip", m.start(), m.end()) for m in IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+    out = [("email", a, b) for a, b in _emails(text)]
+    out += [("ip", m.start(), m.end()) for m in IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])
         if 13 <= len(digits) <= 19 and _luhn(digits):

@@ -22,9 +22,9 @@ LEAST_RATIO = -0.1
 SYMBOLS = "#*$%&|<>"
 
 
-def measured_words(docs: DataFrame, bins: int) -> DataFrame:
-    """doc_id, text, hashes of the words in order, and bins of all words and neighbouring pairs."""
-    hashed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
+def measured_words(docs: DataFrame, bins: int, carried: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, ``carried`` columns, text, hashes of the words in order, and bins of all words and neighbouring pairs."""
+    hashed = docs.select("doc_id", *carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "hashes", F.transform(word_array(F.col("text")), lambda w: F.xxhash64(w)))
     follow = F.slice("hashes", F.lit(2), F.greatest(F.size("hashes") - 1, F.lit(0)))
     pairs = F.transform(follow, lambda x, i: F.pmod(F.xxhash64(F.get("hashes", i), x), F.lit(bins)).cast("int"))
@@ -63,24 +63,25 @@ def repeated_words(hashes: str) -> tuple[Column, Column]:
     return windows, F.size(F.array_distinct(F.flatten(F.filter(again, lambda x: x.isNotNull()))))
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO, bins: int = BINS) -> DataFrame:
+def quality_rules(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO, bins: int = BINS,
+                  carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document with its statistics, base_failed, ratio (mean log ratio) and kept.
 
     base_failed: fewer than 50 words, or over half of the words in repeated 3-word windows.
     A document without words has ratio 0.  Null texts count as empty; other columns are
-    ignored; repeated rows are judged alike.
+    ignored, but for those named in ``carried``, which go along; repeated rows are judged alike.
     """
     # A literal array is one shared object per task, not a copy per row.
     ratios = F.split(F.lit(",".join(map(str, log_ratios(docs, trusted, bins)))), ",").cast("array<double>")
     text, n = F.col("text"), F.size("hashes")
     lines = F.filter(F.split(text, "\n"), lambda x: without(x, BLANKS) != "")
     windows, repeated = repeated_words("hashes")
-    rows = measured_words(docs, bins).select(
-        "doc_id", n.cast("long").alias("n_words"), F.length(without(text, BLANKS)).cast("long").alias("word_chars"),
+    rows = measured_words(docs, bins, carried).select(
+        "doc_id", *carried, n.cast("long").alias("n_words"), F.length(without(text, BLANKS)).cast("long").alias("word_chars"),
         (F.length(text) - F.length(without(text, SYMBOLS))).cast("long").alias("n_symbols"), lines.alias("lines"),
         windows.alias("windows"), (F.aggregate("bins", F.lit(0.0), lambda s, x: s + F.get(ratios, x))
                                    / F.greatest(F.size("bins"), F.lit(1))).alias("ratio"))
-    rows = rows.select("doc_id", "n_words", "word_chars", "n_symbols",
+    rows = rows.select("doc_id", *carried, "n_words", "word_chars", "n_symbols",
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                        repeated.cast("long").alias("n_repeat_words"), "ratio")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -71,17 +71,23 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """All self-evident parts, and the weak ones whose complements lie within ``scope`` characters.
 
     Distance is the gap from the end of one part to the start of the next, however long they are.
+    Parts that overlap are the same characters read twice, so neither completes the other.
     """
-    so_far = lambda order: (Window.partitionBy("doc_id", "version").orderBy(order)
-                            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # Starts and ends of all parts in one order: at a start, the last end before it is the nearest part to the left.
+    events = parts.withColumn("starts", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "at", F.when(F.col("starts"), F.col("first")).otherwise(F.col("last")))
+    so_far = lambda *order: (Window.partitionBy("doc_id", "version").orderBy(*order)
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     def among(kinds: tuple[str, ...]) -> Column:
         own = F.col("kind").isin(*kinds)
-        end_before = F.max(F.when(own, F.col("last"))).over(so_far(F.asc("first")))
-        start_after = F.min(F.when(own, F.col("first"))).over(so_far(F.desc("first")))
-        return (F.col("first") - end_before <= scope) | (start_after - F.col("last") <= scope)
+        end_before = F.max(F.when(own & ~F.col("starts"), F.col("at"))).over(so_far("at", "starts"))
+        start_after = F.min(F.when(own & F.col("starts"), F.col("at"))).over(so_far(F.desc("at"), F.desc("starts")))
+        near = F.when(F.col("starts"), F.col("at") - end_before).otherwise(start_after - F.col("at"))
+        return F.coalesce(near <= scope, F.lit(False))
 
-    return (parts.withColumn("secret", among(SECRETS)).withColumn("id", among(IDENTIFIERS))
+    return (events.withColumn("secret", among(SECRETS)).withColumn("id", among(IDENTIFIERS))
+            .groupBy("doc_id", "version", "kind", "first", "last").agg(F.bool_or("secret").alias("secret"), F.bool_or("id").alias("id"))
             .filter(F.col("kind").isin(*BASE) | ((F.col("kind") == "identifier") & F.col("secret"))
                     | ((F.col("kind") == "opaque") & F.col("id"))
                     | ((F.col("kind") == "endpoint") & F.col("secret") & F.col("id")))

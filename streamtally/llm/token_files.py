@@ -16,6 +16,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ LIMIT = 20
 BLOCK = 512
 END_ID = 2
 ROW_TOKENS = 1 << 19
-_FILE = "first_doc long, n_tokens long, docs binary, lengths binary, offsets binary, bits binary"
+_FILE = "file int, before long, without_id int, n_tokens long, docs binary, lengths binary, offsets binary, bits binary"
 _cache: dict[str, _Pieces] = {}
 
 
@@ -47,7 +48,9 @@ class _Pieces(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts are split at special tokens, which are ids of their own, before anything else.
+        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.model = self.tokenizer.model
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         # Byte-level vocabularies write printable bytes as they are and the others from U+0100 on.
@@ -69,7 +72,11 @@ class _Pieces(dict):
     def encode(self, text: str | None) -> bytes:
         if len(self) > self.MOST:
             self.clear()
-        return b"".join(map(self.__getitem__, self.CUT.findall(text or "")))
+        text, out, at = text or "", [], 0
+        for special in self.special.finditer(text):
+            out += [*map(self.__getitem__, self.CUT.findall(text[at: special.start()])), self[special[0]]]
+            at = special.end()
+        return b"".join([*out, *map(self.__getitem__, self.CUT.findall(text[at:] if at else text))])
 
 
 def _pieces(path: str) -> _Pieces:
@@ -206,24 +213,25 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id long, bits int").coalesce(1).write.parquet(f"{path}/codes")
 
     def pack(batches):
-        held, size = [], 0
+        held, size, before, file = [], 0, 0, TaskContext.get().partitionId()
         for batch in batches:
             for doc, raw in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                 held.append((doc, np.frombuffer(raw, dtype)))
                 size += len(held[-1][1])
                 if size >= ROW_TOKENS:
-                    yield row(held)
-                    held, size = [], 0
+                    yield row(held, file, before)
+                    held, size, before = [], 0, before + size
         if held:
-            yield row(held)
+            yield row(held, file, before)
 
-    def row(held):
+    def row(held, file, before):
         flat = np.concatenate([x for _, x in held])
         bits, offsets = encode_bits(flat, codes, lengths)
         pack1 = lambda x: pa.array([x], pa.binary())
-        names = np.array([-1 if d is None else d for d, _ in held], "<i8")
+        names = np.array([d or 0 for d, _ in held], "<i8")
+        without = sum(d is None for d, _ in held)  # they come first
         return pa.RecordBatch.from_pydict({
-            "first_doc": pa.array([int(names[0])]), "n_tokens": pa.array([len(flat)]), "docs": pack1(names.tobytes()),
+            "file": pa.array([file], pa.int32()), "before": pa.array([before]), "without_id": pa.array([without], pa.int32()), "n_tokens": pa.array([len(flat)]), "docs": pack1(names.tobytes()),
             "lengths": pack1(np.array([len(x) for _, x in held], "<u4").tobytes()),
             "offsets": pack1(offsets.astype("<u4").tobytes()), "bits": pack1(bits)})
 
@@ -238,14 +246,11 @@ def read_token_files(spark: SparkSession, path: str, summary) -> DataFrame:
     lengths = np.zeros(int(code["id"].max()) + 1 if len(code) else 1, np.uint8)
     lengths[code["id"].to_numpy()] = code["bits"].to_numpy()
     rows = spark.read.schema(_FILE).parquet(f"{path}/ids")
-    # Where each row starts in the whole: sums over rows of some half a million ids.
-    where = rows.select("first_doc", "n_tokens", F.crc32("docs").alias("row"), F.input_file_name().alias("file"), F.expr("length(docs)").alias("size"))
-    sizes = where.orderBy("first_doc", "file").select("first_doc", "row", "size", "n_tokens").toPandas()
-    begins = dict(zip(zip(sizes["first_doc"], sizes["row"], sizes["size"], strict=True), (sizes["n_tokens"].cumsum() - sizes["n_tokens"]).tolist(), strict=True))
+    # A row knows how many ids its file has before it; one number for each file says where the file starts.
+    sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).orderBy("file").toPandas()
+    begins = dict(zip(sizes["file"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist(), strict=True))
 
     def decode(batches):
-        import zlib
-
         tables = decode_tables(lengths)
         for batch in batches:
             for r in batch.to_pylist():
@@ -253,9 +258,9 @@ def read_token_files(spark: SparkSession, path: str, summary) -> DataFrame:
                 n = np.frombuffer(r["lengths"], "<u4").astype(np.int64)
                 ends = np.cumsum(n)
                 docs = np.frombuffer(r["docs"], "<i8")
-                start = begins[r["first_doc"], zlib.crc32(r["docs"]), len(r["docs"])]
+                start = begins[r["file"]] + r["before"]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(docs, mask=docs == -1), "start": start + ends - n, "n_tokens": n,
+                    "doc_id": pa.array(docs, mask=np.arange(len(docs)) < r["without_id"]), "start": start + ends - n, "n_tokens": n,
                     "summary": pa.array([summary(ids[b - k: b]) for b, k in zip(ends, n, strict=True)], pa.int64())})
 
     return rows.mapInArrow(decode, "doc_id long, start long, n_tokens long, summary long")
