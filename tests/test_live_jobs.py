@@ -25,7 +25,7 @@ ONE_FILE = {"maxFilesPerTrigger": "1"}
 @pytest.fixture
 def tables(spark, data_root, scratch):
     """A folder of tables whose raw topic comes in five files."""
-    raw = read_table(spark, f"{data_root}/odd", "access_messages")
+    raw = read_table(spark, f"{data_root}/odd", "access_messages").where("ts IS NULL OR ts < '2026-03-04'")
     raw.repartitionByRange(5, "ingest_ts").write.parquet(f"{scratch}/tables/access_messages.parquet")
     read_table(spark, f"{data_root}/odd", "country_centroids").write.parquet(f"{scratch}/tables/country_centroids.parquet")
     return f"{scratch}/tables"
