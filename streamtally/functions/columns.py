@@ -76,6 +76,12 @@ def known(c: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit("null"))
 
 
+def named(c: Column | str) -> Column:
+    """True for a key that names someone or something: :func:`known` and not empty."""
+    c = F.col(c) if isinstance(c, str) else c
+    return known(c) & (c != F.lit(""))
+
+
 # JSON as the standard has it: double quotes only, no NaN or Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 

@@ -1,14 +1,14 @@
-"""Reports over the request log of a folder of tables (its ``enriched_messages`` topic)."""
+"""Reports on viewers, accounts and load, over the topics and stored metrics of a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import playback, traffic
+from streamtally.operators import audience, capacity, playback, traffic, travel
 from streamtally.operators.account_groups import shared_account_groups as _account_groups
 from streamtally.operators.codec import decode_enriched
 from streamtally.operators.metrics import METRICS, compute_metrics
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, read_topic_table
 
 
 def _log(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -51,3 +51,29 @@ def metric_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 def shared_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of accounts linked by shared tokens, directly or through other accounts."""
     return _account_groups(read_table(spark, tables_dir, "metric_rows"))
+
+
+def account_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the accounts first seen on a day, how many are active again on each later day."""
+    return audience.return_cohorts(read_table(spark, tables_dir, "metric_rows"))
+
+
+def movies_watched_together(spark: SparkSession, tables_dir: str, min_common: int = 2) -> DataFrame:
+    """For each title the ten others whose viewers overlap most with its own."""
+    return audience.watched_together(read_table(spark, tables_dir, "metric_rows"), min_common)
+
+
+def impossible_travel(spark: SparkSession, tables_dir: str, max_speed: float = 1000) -> DataFrame:
+    """Accounts used from two countries in less time than the journey takes."""
+    return travel.impossible_travel(
+        read_topic_table(spark, tables_dir, "access_messages"), read_table(spark, tables_dir, "country_centroids"), max_speed)
+
+
+def host_outage_hours(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Hours in which a delivery host served less than half of its usual requests."""
+    return capacity.host_outage_hours(read_topic_table(spark, tables_dir, "access_messages"), min_share)
+
+
+def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected requests per hour of the coming week, with the last week as a backtest."""
+    return capacity.traffic_forecast(read_table(spark, tables_dir, "access_messages"))
