@@ -171,6 +171,19 @@ def test_licenses_survive_edits(docs):
     assert patience_align(list("abcxd"), list("abyzd")) == [(0, 0), (1, 1), (4, 4)]
 
 
+def test_tagger_finds_held_out_names_and_numbers():
+    """Trained on five sixths of the labelled sentences, it finds most personal data of the rest, and little else."""
+    labelled, right, found, real = read_labels(), 0, 0, 0
+    begins = lambda tags: {i for i, t in enumerate(tags) if t and (i == 0 or not tags[i - 1])}
+    for fold in range(6):
+        tagger = train([x for i, x in enumerate(labelled) if i % 6 != fold])
+        for sentence, tags in labelled[fold::6]:
+            words, features = word_features(pa.array([sentence]))
+            got, want = begins(tagger.tags(tagger.scores(features), words.rows).tolist()), begins(tags)
+            right, found, real = right + len(got & want), found + len(got), real + len(want)
+    assert right >= 0.9 * found and right >= 0.75 * real
+
+
 def test_tagger_reads_its_labels_and_new_sentences(docs):
     tagger = train(read_labels())
     for sentence, tags in read_labels():
