@@ -2,9 +2,9 @@
 
 1. The words of the benchmark are the terms; their document frequencies come from all
    documents.  Passages are TF-IDF vectors over the terms.
-2. A randomised SVD finds the main directions of the items and of a bounded sample of
-   passages: tasks multiply their passages with a thin random matrix and only term-by-
-   direction sums are added up.
+2. A randomised SVD finds the main directions of the items and of all documents: tasks
+   multiply their texts with a thin matrix, random at first, and only term-by-direction
+   sums are added up.
 3. Every passage of every document is projected and compared by cosine with the items and,
    as a passage can hold only a part of a long item, with pieces of about its own length.
 4. Around each candidate the longest common subsequence of words must cover enough of the
@@ -16,9 +16,6 @@ so what tasks hold of it is bounded; every document meets every block.
 
 from __future__ import annotations
 
-import functools
-import operator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,12 +26,12 @@ from streamtally.llm.wordhash import find_words, hash_words
 
 BLOCK_ITEMS = 2000
 DIRECTIONS = 64
-FIT_DOCS = 2000  # documents whose passages the directions are fitted on, besides the items
 SEGMENT = 16  # words; passages are two neighbouring segments
 LEAST_COSINE = 0.45
 LEAST_SHARED = 0.25  # of the weight of an item or piece in one passage
 LEAST_COVERAGE = 0.6
 _TASK_BYTES = 4 << 20
+_TERMS_A_ROW = 64  # of the sums that tasks send on
 
 
 def _slices(batch: pa.RecordBatch):
@@ -74,12 +71,35 @@ class _Passages:
         self.heads = np.flatnonzero(np.diff(self.segment, prepend=-1))
 
     def sums(self, table: np.ndarray) -> np.ndarray:
-        """Per segment the sum of its terms' rows of ``table``."""
+        """Per segment the sum of its terms' rows of ``table``: all first terms at once, then all second ones, and so on."""
         out = np.zeros((len(self.row), table.shape[1]), np.float32)
         if len(self.heads):
-            out[self.segment[self.heads]] = np.add.reduceat(table[self.term], self.heads, axis=0)
+            size = np.diff(np.append(self.heads, len(self.term)))
+            order = np.argsort(-size, kind="stable")
+            heads, size = self.heads[order], size[order]
+            total = table[self.term[heads]]
+            for k in range(1, int(size[0])):
+                n = int(np.searchsorted(-size, -k))  # segments of more than k terms
+                total[:n] += table[self.term[heads[:n] + k]]
+            out[self.segment[heads]] = total
         return out
 
+    def add_products(self, table: np.ndarray, total: np.ndarray) -> None:
+        """Add to each term's row of ``total``, for all its places, the sum of ``table`` over the segment there."""
+        seen = self.sums(table)
+        order = np.argsort(self.term, kind="stable")
+        for k in range(0, len(order), 8192):  # small steps stay in the processor's cache
+            place = order[k: k + 8192]
+            term = self.term[place]
+            heads = np.flatnonzero(np.diff(term, prepend=-1))
+            total[term[heads]] += np.add.reduceat(seen[self.segment[place]], heads, axis=0)
+
+    def add_frequencies(self, total: np.ndarray) -> None:
+        """Add to each term of ``total`` the number of texts that have it."""
+        once = np.sort(self.row[self.segment] * len(total) + self.term)
+        once = once[np.diff(once, prepend=-1) > 0]
+        total += np.bincount(once % len(total), minlength=len(total))
+
     def shared(self, passage: np.ndarray, part: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """For pairs of passage and row of ``matrix``, the weight of their common terms against the row's own; repeats count."""
         a = np.searchsorted(self.segment, passage)
@@ -126,27 +146,46 @@ def _blocks(items: DataFrame):
         yield block
 
 
-def _leaks_of(docs: DataFrame, items: list, fit: DataFrame, n_docs: int) -> DataFrame:
+def term_sums(docs: DataFrame, terms: _Terms, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per term the number of documents that have it, and its products with ``table`` over the segments of all documents.
+
+    Each task adds up its own texts; the sums of the tasks meet in small groups of terms.
+    """
+    columns = table.shape[1] + 1
+
+    def add_texts(batches):
+        total = np.zeros((len(table), columns))
+        for part in (p for batch in batches for p in _slices(batch)):
+            found = _Passages(part["text"], terms)
+            found.add_frequencies(total[:, 0])
+            found.add_products(table, total[:, 1:])
+        first = range(0, len(total), _TERMS_A_ROW)
+        yield pa.RecordBatch.from_pydict({"first": pa.array(first, pa.int64()),
+                                          "sums": pa.array([total[k: k + _TERMS_A_ROW].tobytes() for k in first], pa.binary())})
+
+    def add_tasks(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer()) for x in rows["sums"])
+        return pa.table({"first": rows["first"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "first long, sums binary"
+    found = docs.select("text").mapInArrow(add_texts, schema).groupBy("first").applyInArrow(add_tasks, schema).collect()
+    total = np.zeros((len(table), columns))
+    for r in found:  # one row for each group of terms
+        sums = np.frombuffer(r["sums"]).reshape(-1, columns)
+        total[r["first"]: r["first"] + len(sums)] = sums
+    return total[:, 0], total[:, 1:].astype(np.float32)
+
+
+def _leaks_of(docs: DataFrame, items: list, n_docs: int) -> DataFrame:
     """Leaks of one block of items (item_id, text, answer or None)."""
     words = find_words(pa.array([x[1] for x in items], pa.string()))
     hashes = hash_words(words)
     terms = _Terms(np.unique(hashes))
     own = [hashes[a:b].tolist() for a, b in zip(words.rows[:-1], words.rows[1:], strict=True)]
 
-    def frequencies(batches):
-        total = np.zeros(len(terms.keys), np.int64)
-        for part in (p for batch in batches for p in _slices(batch)):
-            found = find_words(part["text"])
-            place, term = terms.of(hash_words(found))
-            row = np.searchsorted(found.rows, place, "right") - 1
-            once = np.sort(row * len(terms.keys) + term)
-            once = once[np.diff(once, prepend=-1) > 0]
-            total += np.bincount(once % len(terms.keys), minlength=len(total))
-        yield pa.RecordBatch.from_pydict({"term": np.arange(len(total)), "n": total})
-
-    df = np.zeros(len(terms.keys))
-    for r in docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        df[r["term"]] = r["n"]
+    start = np.random.Generator(np.random.PCG64(11)).standard_normal((len(terms.keys), min(DIRECTIONS, len(terms.keys))))
+    basis = np.linalg.qr(start)[0].astype(np.float32)
+    df, among = term_sums(docs, terms, basis)
     idf = np.log((n_docs + 1) / (df + 1)).astype(np.float32) + np.float32(1e-3)
     # Rows to search for: the items, then the pieces of long ones.
     pieces = [(i, int(words.rows[i]) + a, int(words.rows[i]) + b) for i, x in enumerate(own) for a, b in cut_pieces(len(x))]
@@ -158,24 +197,14 @@ def _leaks_of(docs: DataFrame, items: list, fit: DataFrame, n_docs: int) -> Data
     parts *= idf
     matrix = parts[: len(items)]
 
-    def gram(basis: np.ndarray):
-        def multiply(batches):
-            total = np.zeros_like(basis)
-            for part in (p for batch in batches for p in _slices(batch)):
-                found = _Passages(part["text"], terms)
-                seen = found.sums(idf[:, None] * basis)
-                np.add.at(total, found.term, seen[found.segment] * idf[found.term][:, None])
-            yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tobytes()], pa.binary())})
-        return multiply
-
-    basis = np.random.Generator(np.random.PCG64(11)).standard_normal((len(idf), min(DIRECTIONS, len(idf)))).astype(np.float32)
-    for _ in range(2):
-        basis = np.linalg.qr(basis)[0]
-        sums = fit.select("text").mapInArrow(gram(basis), "sums binary").collect()  # a few, of terms x directions
-        among = functools.reduce(operator.add, (np.frombuffer(r["sums"], np.float32).reshape(basis.shape) for r in sums), np.zeros_like(basis))
+    def with_items(among: np.ndarray) -> np.ndarray:
+        """Main directions of the documents' products and the items', which weigh the same."""
+        among = among * idf[:, None]
         scale = np.float32(len(items) / max(1.0, float(np.linalg.norm(among))))
-        basis = matrix.T @ (matrix @ basis) + among * scale
-    basis = np.linalg.qr(basis)[0].astype(np.float32)
+        return np.linalg.qr(matrix.T @ (matrix @ basis) + among * scale)[0].astype(np.float32)
+
+    basis = with_items(among)
+    basis = with_items(term_sums(docs, terms, idf[:, None] * basis)[1])
     latent = parts @ basis
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
     table = idf[:, None] * basis
@@ -248,8 +277,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], schema)
     if not n_items or not n_docs:
         return found
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCS).distinct()
-    fit = save(docs.join(F.broadcast(chosen), "doc_id"), "benchmark").repartition(8)
     for block, rows in enumerate(_blocks(items)):
-        found = found.union(_leaks_of(docs, rows, fit, n_docs)) if block else _leaks_of(docs, rows, fit, n_docs)
+        found = found.union(_leaks_of(docs, rows, n_docs)) if block else _leaks_of(docs, rows, n_docs)
     return found

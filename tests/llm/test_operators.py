@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from streamtally.llm.benchmark_leaks import benchmark_leaks, longest_common
+from streamtally.llm.benchmark_leaks import _Terms, benchmark_leaks, longest_common, term_sums
 from streamtally.llm.components import connected_components
 from streamtally.llm.language_model import score_documents
 from streamtally.llm.licenses import find_licenses, patience_align, read_templates
@@ -25,6 +25,7 @@ from streamtally.llm.repeated_passages import repeated_passages
 from streamtally.llm.secrets import find_secrets
 from streamtally.llm.token_files import (LIMIT, canonical_codes, code_lengths, decode_bits, decode_tables, encode_bits,
                                          tokenize_corpus)
+from streamtally.llm.wordhash import find_words, hash_words
 
 RNG = random.Random(5)
 VOCABULARY = ["".join(RNG.choice("abcdefgh") for _ in range(RNG.randint(2, 8))) for _ in range(3000)]
@@ -236,6 +237,24 @@ def test_mix_meets_its_targets(spark):
     assert sum({r.source: r.target for r in found}.values()) == pytest.approx(1.5 * sum(r.size for r in found))
 
 
+def test_directions_learn_from_every_document(docs):
+    words = ["alpha", "beta", "gamma", "delta"]
+    hashes = hash_words(find_words(pa.array([" ".join(words)])))
+    terms, table = _Terms(np.sort(hashes)), np.arange(8, dtype=np.float32).reshape(4, 2)
+    place = dict(zip(words, np.searchsorted(terms.keys, hashes).tolist(), strict=True))
+    texts = {i: " ".join([words[i % 4], words[i % 3]] * (1 + i % 13) + ["other"] * (i % 5)) for i in range(2500)}
+    frequency, products = np.zeros(4), np.zeros((4, 2))
+    for text in texts.values():
+        found = [place.get(w) for w in text.split()]
+        for k in range(0, len(found), 16):
+            segment = [t for t in found[k: k + 16] if t is not None]
+            for t in segment:
+                products[t] += table[segment].sum(0)
+        frequency[list(set(found) - {None})] += 1
+    got = term_sums(docs(texts).repartition(3), terms, table)
+    assert got[0].tolist() == frequency.tolist() and got[1].tolist() == products.tolist()
+
+
 def test_leaks_are_found_in_part(docs, spark):
     items = {i: text(40, 1000 + i) for i in range(30)}
     half = items[3].split()
