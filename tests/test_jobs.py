@@ -158,11 +158,11 @@ def test_streams_backfills_and_compaction_share_a_store(spark, data_root, scratc
 
 
 def test_merging_messages_reads_only_touched_blocks(spark):
-    from streamtally.plans.jobs import _touched_blocks
+    from streamtally.operators.quality import touched_blocks
 
     rows = lambda *r: spark.createDataFrame(r, "topic_partition int, offset_block long")
     stored = rows((0, 1), (0, 2), (0, 9), (1, 2), (None, 5), (None, None))
-    found = stored.where(_touched_blocks(rows((0, 1), (0, 3), (None, None)))).collect()
+    found = stored.where(touched_blocks(rows((0, 1), (0, 3), (None, None)))).collect()
     assert {tuple(r) for r in found} == {(0, 1), (0, 2), (None, None)}
 
 
@@ -172,3 +172,22 @@ def test_request_time_travels_in_a_header(spark):
     messages = spark.sql("SELECT timestamp'2026-03-02 10:00:00.123456' AS ts, '{}' AS value")
     assert kafka_records(messages).select(request_time()).first()[0] == messages.first().ts
     assert spark.sql("SELECT array(struct('other' AS key, binary('x') AS value)) AS headers").select(request_time()).first()[0] is None
+
+
+def test_rows_of_one_row_group_are_dealt_over_tasks(spark, scratch):
+    from streamtally.sources.tables import spread
+
+    settings = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    rows = spark.range(0, 40000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    rows.write.parquet(f"{scratch}/topic")  # one file with one row group, read in many splits
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        dealt = spread(spark.read.parquet(f"{scratch}/topic"))
+        sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 40000 and max(sizes) < 10000
+        assert dealt.columns == ["id", "value"]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
