@@ -82,3 +82,14 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert collocations(docs).collect() == []
     assert collocations(docs.withColumn("text", F.lit(None))).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+
+
+def test_rare_phrases_are_neither_sorted_nor_lost(spark):
+    from streamtally.llm.collocations import _windows, phrase_sieve
+
+    rows = [(f"rare{i} often seen here rare{i + 1} rare{i + 2}", "en") for i in range(0, 90, 3)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    windows = texts.mapInArrow(_windows(phrase_sieve(texts, 30)), "window string, n long").groupBy("window").agg(F.sum("n"))
+    counted = dict(map(tuple, windows.collect()))
+    assert {w: n for w, n in counted.items() if "rare" not in w} == {"en\toften seen here ": 30, "en\tseen here ": 30, "en\there ": 30}
+    assert {w: n for w, n in counted.items() if "rare" in w} == {f"en\trare{i} ": 1 for i in range(90)}
