@@ -11,8 +11,11 @@ Counts cover all training documents; every document is scored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from streamtally.llm.wordhash import find_words, hash_words, mix
 END, START = np.uint64(1), np.uint64(2)  # the end token, and the context of a text's first word
 BUCKETS = 16  # of context frequency, by powers of two
 _GRID = 8  # cells per factor of e in the histogram that the weights are learned on
+SLICE_TOKENS = 1 << 18
 _EVIDENCE = "doc_id long, held_out boolean, counts array<long>, pairs array<long>"
 
 
@@ -61,6 +65,14 @@ def token_evidence(docs: DataFrame) -> DataFrame:
     return with_corpus_counts(docs, features, use, _EVIDENCE, count_blocks(docs))
 
 
+def few_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of at most ``SLICE_TOKENS`` tokens after their first text, as each token takes many numbers to score."""
+    for batch in batches:
+        part = np.cumsum(pc.list_value_length(batch["counts"]).to_numpy(zero_copy_only=False)) // SLICE_TOKENS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a)
+
+
 def _rows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts, pair counts and row offsets of evidence rows."""
     flat = lambda name: flat_values(table[name])
@@ -93,7 +105,7 @@ def learn_weights(evidence: DataFrame, n_tokens: int, n_types: int, n_docs: int,
     low = -48 * _GRID
 
     def cells(batches):
-        for batch in batches:
+        for batch in few_tokens(batches):
             counts, pairs, rows = _rows(batch)
             contexts = _contexts(counts, rows, n_docs)
             with np.errstate(divide="ignore"):
@@ -149,7 +161,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     weights = learn_weights(evidence, n_tokens, n_types, n_docs)
 
     def score(batches):
-        for batch in batches:
+        for batch in few_tokens(batches):
             counts, pairs, rows = _rows(batch)
             contexts = _contexts(counts, rows, n_docs)
             w = weights[_bucket(contexts)]

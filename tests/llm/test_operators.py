@@ -15,7 +15,7 @@ import pytest
 
 from streamtally.llm.benchmark_leaks import _Terms, benchmark_leaks, longest_common, term_sums
 from streamtally.llm.components import connected_components
-from streamtally.llm.language_model import score_documents
+from streamtally.llm.language_model import SLICE_TOKENS, few_tokens, score_documents
 from streamtally.llm.licenses import find_licenses, patience_align, read_templates
 from streamtally.llm.mixing import mix_sources
 from streamtally.llm.near_duplicates import near_duplicate_components
@@ -237,6 +237,14 @@ def test_mix_meets_its_targets(spark):
     assert sum({r.source: r.target for r in found}.values()) == pytest.approx(1.5 * sum(r.size for r in found))
 
 
+def test_tokens_are_scored_in_bounded_slices():
+    sizes = [SLICE_TOKENS // 3] * 10 + [2 * SLICE_TOKENS, 1, 1]
+    rows = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.zeros(sum(sizes), np.int64)))
+    slices = list(few_tokens([pa.RecordBatch.from_arrays([rows], ["counts"])]))
+    assert [len(x) for s in slices for x in s["counts"]] == sizes
+    assert all(len(s["counts"].flatten()) <= SLICE_TOKENS + len(s["counts"][0]) for s in slices)
+
+
 def test_directions_learn_from_every_document(docs):
     words = ["alpha", "beta", "gamma", "delta"]
     hashes = hash_words(find_words(pa.array([" ".join(words)])))
