@@ -27,7 +27,8 @@ END, START = np.uint64(1), np.uint64(2)  # the end token, and the context of a t
 BUCKETS = 16  # of context frequency, by powers of two
 _GRID = 8  # cells per factor of e in the histogram that the weights are learned on
 SLICE_TOKENS = 1 << 18
-_EVIDENCE = "doc_id long, held_out boolean, counts array<long>, pairs array<long>"
+# Four bytes a count halve what tasks hold of thousands of texts; counts are exact to 16.7 million, then to seven digits.
+_EVIDENCE = "doc_id long, held_out boolean, counts array<float>, pairs array<float>"
 
 
 def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,6 +59,7 @@ def token_evidence(docs: DataFrame) -> DataFrame:
 
     def use(texts: pa.Table, keys: np.ndarray, totals: np.ndarray, _owners) -> pa.Table:
         tokens, pairs, rows = _tokens(texts)
+        totals = totals.astype(np.float32)
         lists = lambda x: pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(totals[np.searchsorted(keys, x)]))
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"],
                          "counts": lists(tokens), "pairs": lists(pairs)})
@@ -73,15 +75,14 @@ def few_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a)
 
 
-def _rows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rows(table: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts, pair counts and row offsets of evidence rows."""
     flat = lambda name: flat_values(table[name])
     return flat("counts"), flat("pairs"), np.concatenate([[0], np.cumsum([len(x) for x in table["counts"]])])
 
 
-def flat_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) \
-        else column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def flat_values(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float)
 
 
 def _contexts(counts: np.ndarray, rows: np.ndarray, starts: int) -> np.ndarray:
@@ -150,7 +151,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     evidence = save(token_evidence(docs), "language-model")
 
     def sums(batches):
-        for batch in batches:
+        for batch in few_tokens(batches):
             counts = flat_values(batch["counts"])
             yield pa.RecordBatch.from_pydict({"n": [len(counts)], "types": [float((1 / counts).sum())], "docs": [batch.num_rows]})
 

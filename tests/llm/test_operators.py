@@ -15,7 +15,7 @@ import pytest
 
 from streamtally.llm.benchmark_leaks import _Terms, benchmark_leaks, longest_common, term_sums
 from streamtally.llm.components import connected_components
-from streamtally.llm.language_model import SLICE_TOKENS, few_tokens, score_documents
+from streamtally.llm.language_model import SLICE_TOKENS, few_tokens, score_documents, token_evidence
 from streamtally.llm.licenses import find_licenses, patience_align, read_templates
 from streamtally.llm.mixing import mix_sources
 from streamtally.llm.near_duplicates import near_duplicate_components
@@ -245,6 +245,14 @@ def test_tokens_are_scored_in_bounded_slices():
     assert all(len(s["counts"].flatten()) <= SLICE_TOKENS + len(s["counts"][0]) for s in slices)
 
 
+def test_evidence_takes_few_bytes_a_token(spark):
+    table = spark.createDataFrame([(i, "some words that all texts have " * 500, False) for i in range(20)], "doc_id long, text string, held_out boolean")
+    found = token_evidence(table).toArrow()
+    n = len(found["counts"].combine_chunks().flatten())
+    assert n == 20 * 3001 and found.nbytes < 9 * n
+    assert found["counts"][0].as_py()[:2] == [10000, 10000] and found["pairs"][0].as_py()[:2] == [20, 10000]
+
+
 def test_directions_learn_from_every_document(docs):
     words = ["alpha", "beta", "gamma", "delta"]
     hashes = hash_words(find_words(pa.array([" ".join(words)])))
