@@ -8,7 +8,7 @@ from streamtally.operators import audience, capacity, playback, traffic, travel
 from streamtally.operators.account_groups import shared_account_groups as _account_groups
 from streamtally.operators.codec import decode_enriched
 from streamtally.operators.metrics import METRICS, compute_metrics
-from streamtally.sources.tables import read_table, read_topic_table
+from streamtally.sources.tables import deal_by_count, read_table, read_topic_table
 
 
 def _log(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -44,7 +44,7 @@ def carrier_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and metric: what the store ``log_metric_rows`` lacks or has too much against the log."""
-    log, _ = decode_enriched(read_table(spark, tables_dir, "enriched_messages"))
+    log, _ = decode_enriched(deal_by_count(read_table(spark, tables_dir, "enriched_messages")))
     return traffic.reconcile(compute_metrics(log, METRICS), read_table(spark, tables_dir, "log_metric_rows"))
 
 

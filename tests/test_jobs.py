@@ -191,3 +191,16 @@ def test_rows_of_one_row_group_are_dealt_over_tasks(spark, scratch):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_metrics_of_a_backfill_read_few_rows_a_task(spark, scratch, monkeypatch):
+    from streamtally.plans.jobs import stored_requests
+    from streamtally.sources import tables
+
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 500)
+    rows = spark.range(0, 20000, 1, 1).select(
+        F.when(F.col("id") % 10 == 0, "rejected").otherwise("accepted").alias("outcome"), F.lit("2026-03-02").alias("day"),
+        F.timestamp_seconds(F.col("id") + 1_772_400_000).alias("ts"), F.lit("same").alias("token_md5"))
+    rows.write.partitionBy("outcome", "day").parquet(f"{scratch}/enriched")  # few bytes, so one split has all rows
+    sizes = [r["count"] for r in stored_requests(spark, scratch).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 18000 and max(sizes) < 1000
