@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from streamtally.llm.words import BLANKS, without, word_array
 
 BINS = 1 << 14
-TRUSTED_ROWS = 20_000  # bound on the labelled documents that the trusted model is fitted on
 LEAST_RATIO = -0.1
 SYMBOLS = "#*$%&|<>"
 
@@ -26,21 +25,21 @@ def measured_words(docs: DataFrame, bins: int, carried: tuple[str, ...] = ()) ->
     """doc_id, ``carried`` columns, text, hashes of the words in order, and bins of all words and neighbouring pairs."""
     hashed = docs.select("doc_id", *carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "hashes", F.transform(word_array(F.col("text")), lambda w: F.xxhash64(w)))
+    kind = "smallint" if bins <= 1 << 15 else "int"  # bins are moved between tasks, two for each word
     follow = F.slice("hashes", F.lit(2), F.greatest(F.size("hashes") - 1, F.lit(0)))
-    pairs = F.transform(follow, lambda x, i: F.pmod(F.xxhash64(F.get("hashes", i), x), F.lit(bins)).cast("int"))
-    return hashed.withColumn("bins", F.concat(F.transform("hashes", lambda x: F.pmod(x, F.lit(bins)).cast("int")), pairs))
+    pairs = F.transform(follow, lambda x, i: F.pmod(F.xxhash64(F.get("hashes", i), x), F.lit(bins)).cast(kind))
+    return hashed.withColumn("bins", F.concat(F.transform("hashes", lambda x: F.pmod(x, F.lit(bins)).cast(kind)), pairs))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS, most: int = TRUSTED_ROWS) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> list[float]:
     """Per bin, log(share in trusted documents / share in all documents), each smoothed by one.
 
-    ``trusted`` has the ids of trusted documents.  At most ``most`` of them are used, the
-    first by a hash of the id; the corpus side counts every document.  Without trusted
-    documents all ratios are 0.
+    ``trusted`` has the ids of trusted documents; all of them count.  Their number grows with
+    the corpus, so ids and bins meet in a shuffle.  Without trusted documents all ratios are 0.
     """
+    chosen = trusted.select("doc_id").filter("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(1))
     # explode would add a filter on the bins, which is pushed down and computes them anew for each element.
-    chosen = trusted.select("doc_id").filter("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    counts = (measured_words(docs, bins).join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    counts = (measured_words(docs, bins).select("doc_id", "bins").join(chosen.hint("shuffle_hash"), "doc_id", "left")
               .select("trusted", F.explode_outer("bins").alias("bin")).groupBy("bin")
               .agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect())  # one row per bin
     every, good = [1.0] * bins, [1.0] * bins

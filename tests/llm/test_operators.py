@@ -20,7 +20,7 @@ from streamtally.llm.licenses import find_licenses, patience_align, read_templat
 from streamtally.llm.mixing import mix_sources
 from streamtally.llm.near_duplicates import near_duplicate_components
 from streamtally.llm.personal_data import find_personal_data, read_labels, train, word_features
-from streamtally.llm.quality import quality_rules
+from streamtally.llm.quality import log_ratios, quality_rules
 from streamtally.llm.repeated_passages import repeated_passages
 from streamtally.llm.secrets import find_secrets
 from streamtally.llm.token_files import (LIMIT, canonical_codes, code_lengths, decode_bits, decode_tables, encode_bits,
@@ -293,6 +293,13 @@ def test_long_benchmark_items_are_found_whole_and_in_part(docs, spark):
     assert all(found[100 + i, i] == 1 for i in items)
 
 
+def test_every_trusted_document_counts(spark):
+    """When all documents are trusted, trusted ones read exactly like the corpus, however many there are."""
+    docs = spark.range(20_500).selectExpr("id AS doc_id", "'plain words' AS text")
+    trusted = docs.select("doc_id").union(docs.select("doc_id").limit(10))  # labelled twice
+    assert set(log_ratios(docs, trusted, bins=64)) == {0.0}
+
+
 def test_quality_rules_count_and_judge(docs, spark):
     good = {i: text(200, i) for i in range(60)}
     bad = {i: " ".join(random.Random(i).choices(["###", "buy|", "now|", *(f"x{k}|" for k in range(500))], k=200)) for i in range(60, 80)}
