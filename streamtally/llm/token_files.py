@@ -37,10 +37,12 @@ class _Pieces(dict):
     The pre-tokenizer splits letters from other characters and white space from both, but
     for one space before a word.  So a text can be cut into its blank-separated runs, each
     with the space before it, and a run of letters with points or commas after it into the
-    two, without a change in the ids.
+    two, without a change in the ids.  Where a word follows every space, cutting before the
+    spaces alone is quicker; the few pieces with a line break inside are then cut further.
     """
 
     CUT = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+    NO_WORD = re.compile(r" (?:\s|\Z)")  # a space that no word follows
     MOST = 1_000_000  # some 200 MB
 
     def __init__(self, path: str):
@@ -53,30 +55,42 @@ class _Pieces(dict):
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.model = self.tokenizer.model
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.width = np.dtype(self.dtype).itemsize
         # Byte-level vocabularies write printable bytes as they are and the others from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.letters = {x: 256 + k for k, x in enumerate(sorted(set(range(256)) - set(plain)))}
+        self.letters = {x: chr(256 + k) for k, x in enumerate(sorted(set(range(256)) - set(plain)))}
 
     def __missing__(self, piece: str) -> bytes:
         head = piece.rstrip(".,")
         if head.removeprefix(" ").isalpha():
-            word = head.encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(word)], self.dtype).tobytes()
+            if head.isascii():
+                word = head.replace(" ", self.letters[32])
+            else:
+                word = head.encode().decode("latin-1").translate(self.letters)
+            ids = b"".join([t.id.to_bytes(self.width, "little") for t in self.model.tokenize(word)])
             if len(head) < len(piece):
                 ids += self[piece[len(head):]]
+        elif not self.special.fullmatch(piece) and len(parts := self.CUT.findall(piece)) != 1:
+            return b"".join(map(self.__getitem__, parts))
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
         self[piece] = ids
         return ids
 
+    def cut(self, text: str) -> list[str]:
+        """Pieces of a text whose ids follow one another."""
+        if "\0" in text or self.NO_WORD.search(text):
+            return self.CUT.findall(text)
+        return text.replace(" ", "\0 ").split("\0")
+
     def encode(self, text: str | None) -> bytes:
         if len(self) > self.MOST:
             self.clear()
         text, out, at = text or "", [], 0
         for special in self.special.finditer(text):
-            out += [*map(self.__getitem__, self.CUT.findall(text[at: special.start()])), self[special[0]]]
+            out += [*map(self.__getitem__, self.cut(text[at: special.start()])), self[special[0]]]
             at = special.end()
-        return b"".join([*out, *map(self.__getitem__, self.CUT.findall(text[at:] if at else text))])
+        return b"".join([*out, *map(self.__getitem__, self.cut(text[at:] if at else text))])
 
 
 def _pieces(path: str) -> _Pieces:

@@ -97,6 +97,19 @@ def test_huffman_codes_are_limited_and_decode():
             assert (decode_bits(bits, offsets, n, decode_tables(lengths)) == ids).all()
 
 
+def test_cut_texts_have_the_ids_of_whole_ones():
+    from streamtally.llm.token_files import _Pieces
+
+    pieces = _Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(7)
+    # Made up for the test: words, marks and every kind of white space and control character in any order.
+    parts = [*"    \n\t\0\x1c\x85\xa0.,_", "\r\n", "<|endoftext|>", "word", "Don't", "12", "é", "straße", "日本", "!?", "٣", "ª"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        whole = pieces.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(pieces.encode(text), pieces.dtype).tolist() == whole, repr(text)
+
+
 def test_token_files_hold_every_text(docs):
     from tokenizers import Tokenizer
 
